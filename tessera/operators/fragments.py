@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.bands import band_bounds, band_of, bands_touching, check_fragment_count
 from tessera.operators.ordering import with_positions
-from tessera.session import join_path
+from tessera.session import join_path, path_exists
 
 ROW_COLUMNS = ["line_id", "userid", "movieid", "rating"]
 ROW_SCHEMA = "line_id bigint, userid bigint, movieid bigint, rating double"
@@ -106,20 +106,13 @@ def next_batch(spark: SparkSession, path: str) -> int:
     """One more than the highest batch written so far, 0 for a new layout."""
     data = read_layout(spark, path).select("batch")
     rejects = spark.read.schema(ROW_SCHEMA + ", batch bigint").parquet(
-        join_path(path, "_rejects")).select("batch") if _exists(spark, join_path(path, "_rejects")) \
+        join_path(path, "_rejects")).select("batch") if path_exists(spark, join_path(path, "_rejects")) \
         else None
     both = data.unionByName(rejects) if rejects is not None else data
     top = both.agg(F.max("batch")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 # --- assigning fragments ---------------------------------------------------------
 
 def range_assign(rows: DataFrame, bounds: list[float]) -> DataFrame:
