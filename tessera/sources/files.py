@@ -48,9 +48,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The order comes from the file path, the byte offset of the line's split and the
     line's rank within its task, so lines are numbered in parallel (see
-    ``tessera.operators.ordering``) instead of through one task.
+    ``tessera.operators.ordering``) instead of through one task. Lines split on
+    '\n' only, so a carriage return before it stays part of the line text.
     """
-    raw = (spark.read.text(path)
+    raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
@@ -66,9 +67,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Read ';'-separated trip records; returns ``pickup_time, pickup_point`` text."""
+    """Read ';'-separated trip records as ``trip_id, pickup_time, pickup_point``.
+
+    The records carry no id, so ``trip_id`` is a unique (not consecutive) number.
+    """
     raw = spark.read.csv(path, sep=";", header=False, inferSchema=False)
-    return raw.select(F.col("_c1").alias("pickup_time"), F.col("_c5").alias("pickup_point"))
+    return raw.select(F.monotonically_increasing_id().alias("trip_id"),
+                      F.col("_c1").alias("pickup_time"), F.col("_c5").alias("pickup_point"))
 
 
 def load_zones(spark: SparkSession, path: str) -> DataFrame:
