@@ -133,3 +133,6 @@ pq AS ({_pair_query('a.rating = 4.5').replace('pairs AS (', 'SELECT * FROM (WITH
 SELECT 'range' AS query, label, userid, movieid, rating FROM rq
 UNION ALL
 SELECT 'point', label, userid, movieid, rating FROM pq"""
+
+STREAM_RATING_FRAGMENTS_SQL = f"""WITH {PARSED_LINES}
+SELECT line_id, range_fragment, rr_fragment AS roundrobin_fragment FROM layouts"""

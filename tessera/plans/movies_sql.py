@@ -133,3 +133,47 @@ VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(
        f"AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)" for t, c, p, pc in _ORPHANS]
     + ["SELECT 'ratings', 'check:rating', CAST(COUNT(*) AS BIGINT) FROM ratings "
        "WHERE rating IS NOT NULL AND (rating < 0 OR rating > 5)"])
+
+# Rows per table breaking at least one of its constraints, each row counted once.
+MOVIE_TABLES_LOAD_SQL = """
+WITH
+users_bad AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE userid IS NULL OR userid IN
+    (SELECT userid FROM users GROUP BY userid HAVING COUNT(*) > 1)) AS bad FROM users),
+movies_bad AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE movieid IS NULL OR movieid IN
+    (SELECT movieid FROM movies GROUP BY movieid HAVING COUNT(*) > 1)) AS bad FROM movies),
+taginfo_bad AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE tagid IS NULL OR tagid IN
+    (SELECT tagid FROM taginfo GROUP BY tagid HAVING COUNT(*) > 1)) AS bad FROM taginfo),
+genres_bad AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE genreid IS NULL OR genreid IN
+    (SELECT genreid FROM genres GROUP BY genreid HAVING COUNT(*) > 1)) AS bad FROM genres),
+rkeys AS (SELECT userid, movieid FROM ratings GROUP BY userid, movieid HAVING COUNT(*) > 1),
+ratings_bad AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE
+      r.userid IS NULL OR r.movieid IS NULL
+      OR EXISTS (SELECT 1 FROM rkeys k WHERE k.userid = r.userid AND k.movieid = r.movieid)
+      OR (r.userid NOT IN (SELECT userid FROM users WHERE userid IS NOT NULL))
+      OR (r.movieid IS NOT NULL AND r.movieid NOT IN (SELECT movieid FROM movies WHERE movieid IS NOT NULL))
+      OR (r.rating IS NOT NULL AND (r.rating < 0 OR r.rating > 5))) AS bad
+  FROM ratings r),
+tags_bad AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE
+      (userid IS NOT NULL AND userid NOT IN (SELECT userid FROM users WHERE userid IS NOT NULL))
+      OR (movieid IS NOT NULL AND movieid NOT IN (SELECT movieid FROM movies WHERE movieid IS NOT NULL))
+      OR (tagid IS NOT NULL AND tagid NOT IN (SELECT tagid FROM taginfo WHERE tagid IS NOT NULL))) AS bad
+  FROM tags),
+hasagenre_bad AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE
+      (movieid IS NOT NULL AND movieid NOT IN (SELECT movieid FROM movies WHERE movieid IS NOT NULL))
+      OR (genreid IS NOT NULL AND genreid NOT IN (SELECT genreid FROM genres WHERE genreid IS NOT NULL))) AS bad
+  FROM hasagenre)
+SELECT 'users' AS table_name, n AS rows_read, bad AS violations, bad = 0 AS loaded FROM users_bad
+UNION ALL SELECT 'movies', n, bad, bad = 0 FROM movies_bad
+UNION ALL SELECT 'genres', n, bad, bad = 0 FROM genres_bad
+UNION ALL SELECT 'taginfo', n, bad, bad = 0 FROM taginfo_bad
+UNION ALL SELECT 'ratings', n, bad, bad = 0 FROM ratings_bad
+UNION ALL SELECT 'tags', n, bad, bad = 0 FROM tags_bad
+UNION ALL SELECT 'hasagenre', n, bad, bad = 0 FROM hasagenre_bad
+"""

@@ -31,10 +31,13 @@ def write_lines(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fa
 def write_csv(df: DataFrame, path: str, header: bool = False, single_file: bool = False,
               mode: str = "overwrite") -> None:
     """Write CSV. Fields holding the separator or a quote are quoted; a null field is
-    empty; quotes inside a field are doubled, as standard CSV readers expect. With
+    empty; quotes inside a field are doubled, as standard CSV readers expect, and
+    surrounding spaces are kept. With
     ``header=True`` each part file starts with the field names."""
     _maybe_single(df, single_file).write.mode(mode).option("header", header) \
-        .option("nullValue", "").option("escape", '"').csv(path)
+        .option("nullValue", "").option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+        .csv(path)
 
 
 def write_ranked_csv(df: DataFrame, path: str, order_by: list, single_file: bool = True,
@@ -50,7 +53,9 @@ def write_ranked_csv(df: DataFrame, path: str, order_by: list, single_file: bool
         ordered = ordered.drop(*[c for c in order_by if isinstance(c, str)])
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
+    (ordered.write.mode("overwrite").option("header", header).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def materialize(df: DataFrame, path: str, mode: str = "errorifexists",

@@ -120,3 +120,10 @@ def test_rating_queries_run_saves_nine_tables(spark, small_dir, out_dir):
     summary = {r.table_name: r.rows for r in plans.rating_queries_run(spark, small_dir, out_dir).collect()}
     assert sorted(summary) == [f"query{i}" for i in range(1, 10)]
     assert summary["query6"] == 1
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_movie_tables_load_matches_reference_sql(spark, request, folder, tmp_path):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(plans.movie_tables_load(spark, data, str(tmp_path)), data,
+                     sql.MOVIE_TABLES_LOAD_SQL)

@@ -70,3 +70,10 @@ def test_large_zones_use_coarser_bins(spark):
     per_zone = {r.rectangle: r.n for r in bins.groupBy("rectangle").count()
                 .withColumnRenamed("count", "n").collect()}
     assert all(n <= zn.MAX_BINS for n in per_zone.values())
+
+
+def test_written_rectangles_keep_surrounding_spaces(spark, out_dir):
+    trips = spark.createDataFrame([(1, "(0.5,0.5)")], "trip_id long, pickup_point string")
+    zones = spark.createDataFrame([("0,0,1,1 ",), (" 0,0,1,1",)], "rectangle string")
+    got = plans.run_hot_zone_analysis(spark, trips, zones, out_dir).collect()
+    assert sorted(r.rectangle for r in got) == [" 0,0,1,1", "0,0,1,1 "]
