@@ -7,13 +7,15 @@ with ``try_cast``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optionally signed integer, digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_BODY = r"[+-]?[0-9]+"
+INTEGER_PATTERN = rf"^{INTEGER_BODY}\z"
 # An optionally signed decimal number with at most one decimal point: 4, 4.5, 4.0, .5, 4.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_BODY = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+DECIMAL_PATTERN = rf"^{DECIMAL_BODY}\z"
 
 
 def strict_long(text: Column) -> Column:
@@ -34,3 +36,15 @@ def trim_spaces(text: Column) -> Column:
 def trim_whitespace(text: Column) -> Column:
     """Remove surrounding white space of any kind."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def computed_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """Select ``keep`` plus the expressions in ``columns``, each evaluated once per row.
+
+    Catalyst copies a projected expression into every later filter that uses it, so
+    one regular-expression parse can otherwise run many times per row. The values
+    are passed through a one-row generator (``inline``), whose output later
+    filters and projections read as plain columns.
+    """
+    packed = F.struct(*[F.col(c) for c in keep], *[e.alias(n) for n, e in columns.items()])
+    return df.select(F.inline(F.array(packed)))

@@ -6,8 +6,9 @@ Plan shape, chosen for very large trip tables:
    The count is a hash aggregate with map-side partial aggregation, so a hot
    taxi stand collapses to one row per task before the shuffle, and the result
    is bounded by the grid size (102,951 cells by default), not by the data.
-2. Everything after that runs on the bounded cell table. Grid moments are scalar
-   subqueries (one aggregate, evaluated once), not a join.
+2. Everything after that runs on the bounded cell table. The grid moments are
+   window sums over that table (per month for monthly scores), so they ride along
+   with each cell row: the trips are read once, with no join and no subquery.
 3. Neighbourhood sums scatter each occupied cell's count to its 27 neighbours and
    aggregate by target, which is linear in occupied cells (no band self-join).
 4. The top cells come from ``orderBy(...).limit(k)``, planned as a per-partition
@@ -64,54 +65,71 @@ def grid_moments(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
         F.sqrt(F.greatest(F.col("squares") / F.lit(n) - mean * mean, F.lit(0.0))).alias("stddev"))
 
 
-def _grouped_moments(counts: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
+def with_moments(counts: DataFrame, grid: Grid = DEFAULT_GRID,
+                 keys: list[str] | None = None) -> DataFrame:
+    """Add ``_mean`` and ``_stddev`` of the counts over the whole grid (per ``keys``).
+
+    The window holds one row per occupied cell of one grid, so its partition is
+    bounded by the grid size whatever the number of trips.
+    """
+    w = Window.partitionBy(*(keys or []))
     n = float(grid.cells)
-    sums = counts.groupBy(*keys).agg(F.sum("n").cast("double").alias("_points"),
-                                     F.sum(F.col("n") * F.col("n")).cast("double").alias("_sq"))
-    mean = F.col("_points") / F.lit(n)
-    return sums.select(*keys, mean.alias("_mean"),
-                       F.sqrt(F.greatest(F.col("_sq") / F.lit(n) - mean * mean, F.lit(0.0)))
-                       .alias("_stddev"))
+    mean = F.sum("n").over(w).cast("double") / F.lit(n)
+    squares = F.sum(F.col("n") * F.col("n")).over(w).cast("double") / F.lit(n)
+    return (counts.withColumn("_mean", mean)
+            .withColumn("_stddev", F.sqrt(F.greatest(squares - F.col("_mean") * F.col("_mean"),
+                                                     F.lit(0.0)))))
 
 
 def cell_neighbourhoods(counts: DataFrame, grid: Grid = DEFAULT_GRID,
                         extra_keys: list[str] | None = None,
-                        include_self_in_weight: bool = True) -> DataFrame:
+                        include_self_in_weight: bool = True,
+                        carry: list[str] | None = None) -> DataFrame:
     """``x, y, z, n, local_sum, occupied, weight`` per occupied cell.
 
     Each occupied cell sends its count to the 27 cells around it (itself
     included); grouping by target gives the neighbourhood sum and the number of
-    occupied neighbours, and targets that are not occupied are dropped.
+    occupied neighbours, and targets that are not occupied are dropped. Columns
+    in ``carry`` are kept from the cell's own row.
     """
     keys = list(extra_keys or [])
+    carry = list(carry or [])
     sends = F.explode(F.array(*[
         F.struct((F.col("x") + dx).alias("tx"), (F.col("y") + dy).alias("ty"),
                  (F.col("z") + dz).alias("tz"),
                  F.lit(dx == 0 and dy == 0 and dz == 0).alias("self"))
         for dx, dy, dz in NEIGHBOUR_OFFSETS]))
-    scattered = counts.select(*keys, "n", sends.alias("t"))
+    scattered = counts.select(*keys, "n", *carry, sends.alias("t"))
     received = (scattered.groupBy(*keys, F.col("t.tx").alias("x"), F.col("t.ty").alias("y"),
                                   F.col("t.tz").alias("z"))
                 .agg(F.sum("n").cast("bigint").alias("local_sum"),
                      F.count(F.lit(1)).cast("int").alias("occupied"),
-                     F.max(F.when(F.col("t.self"), F.col("n"))).alias("n")))
+                     F.max(F.when(F.col("t.self"), F.col("n"))).alias("n"),
+                     *[F.max(F.when(F.col("t.self"), F.col(c))).alias(c) for c in carry]))
     return (received.where(F.col("n").isNotNull())
             .select(*keys, "x", "y", "z", F.col("n").cast("bigint").alias("n"), "local_sum",
                     "occupied",
                     neighbourhood_weight(F.col("x"), F.col("y"), F.col("z"), grid,
-                                         include_self_in_weight).alias("weight")))
+                                         include_self_in_weight).alias("weight"),
+                    *carry))
+
+
+def scored_cells(counts: DataFrame, grid: Grid = DEFAULT_GRID,
+                 include_self_in_weight: bool = True,
+                 keys: list[str] | None = None) -> DataFrame:
+    """``[keys...], x, y, z, gi_star`` for every occupied cell."""
+    keys = list(keys or [])
+    hoods = cell_neighbourhoods(with_moments(counts, grid, keys), grid, keys,
+                                include_self_in_weight, carry=["_mean", "_stddev"])
+    return hoods.select(*keys, "x", "y", "z",
+                        gi_star(F.col("local_sum"), F.col("weight"), F.col("_mean"),
+                                F.col("_stddev"), grid.cells).alias("gi_star"))
 
 
 def gi_star_scores(counts: DataFrame, grid: Grid = DEFAULT_GRID,
                    include_self_in_weight: bool = True) -> DataFrame:
     """``x, y, z, gi_star`` for every occupied cell (null when the deviation is 0)."""
-    moments = grid_moments(counts, grid)
-    mean = moments.select("mean").scalar()
-    stddev = moments.select("stddev").scalar()
-    hoods = cell_neighbourhoods(counts, grid, include_self_in_weight=include_self_in_weight)
-    return hoods.select("x", "y", "z",
-                        gi_star(F.col("local_sum"), F.col("weight"), mean, stddev, grid.cells)
-                        .alias("gi_star"))
+    return scored_cells(counts, grid, include_self_in_weight)
 
 
 def _hot_order() -> list[Column]:
@@ -139,14 +157,8 @@ def monthly_hot_cells(pickups: DataFrame, grid: Grid = DEFAULT_GRID,
     """``month, rank, x, y, z``: each calendar month (``yyyy-MM``) scored on its own."""
     with_month = pickups.withColumn("month", F.date_format("pickup_ts", "yyyy-MM"))
     counts = cell_counts(with_month, grid, extra_keys=["month"])
-    moments = _grouped_moments(counts, ["month"], grid)
-    hoods = cell_neighbourhoods(counts, grid, extra_keys=["month"])
-    # One moments row per month; adaptive execution turns this into a broadcast
-    # join once it has measured the (small) moments table.
-    scored = hoods.join(moments, "month").select(
-        "month", "x", "y", "z",
-        gi_star(F.col("local_sum"), F.col("weight"), F.col("_mean"), F.col("_stddev"),
-                grid.cells).alias("gi_star"))
+    scored = scored_cells(counts, grid, keys=["month"])
+    # Each month's window holds at most one row per grid cell.
     w = Window.partitionBy("month").orderBy(*_hot_order())
     return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)

@@ -27,7 +27,7 @@ APPEND_BATCHES = 3
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rating_lines")
+    return read_table(spark, data_dir, "rating_lines", spread=True)
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:

@@ -17,7 +17,7 @@ GRID = Grid()
 
 
 def _pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_trip_rows(read_table(spark, data_dir, "trips"))
+    return parse_trip_rows(read_table(spark, data_dir, "trips", spread=True))
 
 
 def parse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def parse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose pickup time or point does not parse, with the reason."""
-    return trip_reject_rows(read_table(spark, data_dir, "trips"))
+    return trip_reject_rows(read_table(spark, data_dir, "trips", spread=True))
 
 
 def trip_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +83,4 @@ def run_hot_cell_analysis(spark: SparkSession, trips: DataFrame, out_path: str,
 def hot_cell_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 50 hottest cells (rank, x, y, z); also written as headerless CSV x,y,z."""
     out = out_dir or new_run_dir(spark, "hot-cells")
-    return run_hot_cell_analysis(spark, read_table(spark, data_dir, "trips"), out)
+    return run_hot_cell_analysis(spark, read_table(spark, data_dir, "trips", spread=True), out)

@@ -20,20 +20,20 @@ def zone_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (zone row, trip row) pair whose pickup point lies in the zone."""
-    return zn.points_in_zones(valid_points(read_table(spark, data_dir, "trips")),
+    return zn.points_in_zones(valid_points(read_table(spark, data_dir, "trips", spread=True)),
                               read_table(spark, data_dir, "zones"))
 
 
 def hot_zones_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct zone with its pickup count, zones without pickups included."""
-    return zn.zone_point_counts(valid_points(read_table(spark, data_dir, "trips")),
+    return zn.zone_point_counts(valid_points(read_table(spark, data_dir, "trips", spread=True)),
                                 read_table(spark, data_dir, "zones"),
                                 per_zone_row=False, include_empty=True)
 
 
 def zone_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups inside each distinct zone per day of month."""
-    pickups = parse_trips(read_table(spark, data_dir, "trips"))
+    pickups = parse_trips(read_table(spark, data_dir, "trips", spread=True))
     return zn.zone_point_counts(pickups, read_table(spark, data_dir, "zones"),
                                 per_zone_row=False, extra_keys=["day_of_month"]) \
         .select("rectangle", "day_of_month", "point_count")
@@ -46,7 +46,7 @@ def hot_zone_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def hot_zones_by_corners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot-zone result ordered by stored corners, descending, with positions."""
-    return zn.by_corners(hot_zone_counts(read_table(spark, data_dir, "trips"),
+    return zn.by_corners(hot_zone_counts(read_table(spark, data_dir, "trips", spread=True),
                                          read_table(spark, data_dir, "zones")))
 
 
@@ -62,5 +62,5 @@ def run_hot_zone_analysis(spark: SparkSession, trips: DataFrame, zones: DataFram
 def hot_zone_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hit zones with their pickup counts, sorted by rectangle; also written as CSV."""
     out = out_dir or new_run_dir(spark, "hot-zones")
-    return run_hot_zone_analysis(spark, read_table(spark, data_dir, "trips"),
+    return run_hot_zone_analysis(spark, read_table(spark, data_dir, "trips", spread=True),
                                  read_table(spark, data_dir, "zones"), out)

@@ -12,37 +12,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import strict_double, strict_long, trim_spaces, trim_whitespace
+from tessera.functions.text import DECIMAL_BODY, INTEGER_BODY, computed_once, trim_whitespace
 
 RATING_ROW_SCHEMA = "line_id bigint, userid bigint, movieid bigint, rating double"
 
 
-def _parsed_fields(line: Column) -> dict[str, Column]:
-    body = trim_whitespace(F.regexp_replace(line, "\r$", ""))
-    parts = F.split(body, "::", -1)
-    four = F.size(parts) == 4
-
-    def field(i: int) -> Column:
-        return F.when(four, trim_spaces(F.element_at(parts, i + 1)))
-
-    return {
-        "userid": strict_long(field(0)),
-        "movieid": strict_long(field(1)),
-        "rating": strict_double(field(2)),
-        "timestamp": strict_long(field(3)),
-    }
+# userid::movieid::rating::timestamp, spaces allowed around each field. Fields
+# cannot hold ':', so matching the whole line is the same as splitting on '::'
+# into exactly four fields and checking each one.
+LINE_PATTERN = (rf"^ *({INTEGER_BODY}) *:: *({INTEGER_BODY}) *:: *({DECIMAL_BODY}) *:: *"
+                rf"({INTEGER_BODY}) *\z")
 
 
 def with_parsed_line(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``userid, movieid, rating`` and a boolean ``loads`` to each feed row."""
-    fields = _parsed_fields(F.col(line_col))
-    loads = (fields["userid"].isNotNull() & fields["movieid"].isNotNull()
-             & fields["rating"].isNotNull() & fields["timestamp"].isNotNull())
-    return lines.select(
-        "*",
-        fields["userid"].alias("userid"),
-        fields["movieid"].alias("movieid"),
-        fields["rating"].alias("rating"),
+    body = trim_whitespace(F.regexp_replace(F.col(line_col), "\r$", ""))
+    matched = body.rlike(LINE_PATTERN)
+
+    def field(i: int, kind: str) -> Column:
+        return F.when(matched, F.regexp_extract(body, LINE_PATTERN, i).try_cast(kind))
+
+    userid, movieid = field(1, "bigint"), field(2, "bigint")
+    rating, stamp = field(3, "double"), field(4, "bigint")
+    parsed = computed_once(lines, lines.columns, {
+        "userid": userid, "movieid": movieid, "rating": rating, "_stamp": stamp})
+    loads = (F.col("userid").isNotNull() & F.col("movieid").isNotNull()
+             & F.col("rating").isNotNull() & F.col("_stamp").isNotNull())
+    return parsed.select(
+        *lines.columns,
+        F.when(loads, F.col("userid")).alias("userid"),
+        F.when(loads, F.col("movieid")).alias("movieid"),
+        F.when(loads, F.col("rating")).alias("rating"),
         F.coalesce(loads, F.lit(False)).alias("loads"),
     )
 

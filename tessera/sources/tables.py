@@ -14,9 +14,20 @@ from tessera.session import join_path
 MOVIE_TABLES = ("users", "movies", "genres", "taginfo", "ratings", "tags", "hasagenre")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    A Parquet file with one row group is read by one task. With ``spread=True``
+    such a scan is followed by a round-robin repartition to the cluster's default
+    parallelism, so that heavy per-row parsing runs on every core; a table that
+    already has that many input splits is left alone (no extra shuffle).
+    """
+    df = spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def movie_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import strict_double, trim_spaces
+from tessera.functions.text import DECIMAL_BODY, computed_once
 
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Two decimal numbers separated by one comma, spaces around each allowed; it is
+# matched after every '(' and ')' has been removed.
+POINT_PATTERN = rf"^ *({DECIMAL_BODY}) *, *({DECIMAL_BODY}) *\z"
 
 
 def parse_wall_clock(text: Column) -> Column:
@@ -30,20 +33,23 @@ def parse_wall_clock(text: Column) -> Column:
 
 
 def parse_point(text: Column) -> tuple[Column, Column]:
-    """``(lon,lat)`` text as two doubles; both null unless the text is valid."""
-    parts = F.split(F.translate(text, "()", ""), ",", -1)
-    two = F.size(parts) == 2
-    lon = strict_double(trim_spaces(F.element_at(parts, 1)))
-    lat = strict_double(trim_spaces(F.element_at(parts, 2)))
-    ok = two & lon.isNotNull() & lat.isNotNull()
+    """``(lon,lat)`` text as two doubles; both null unless the text is valid.
+
+    One anchored pattern both validates the text and captures the two numbers, so
+    each row is matched a fixed, small number of times.
+    """
+    bare = F.translate(text, "()", "")
+    ok = bare.rlike(POINT_PATTERN)
+    lon = F.regexp_extract(bare, POINT_PATTERN, 1).cast("double")
+    lat = F.regexp_extract(bare, POINT_PATTERN, 2).cast("double")
     return F.when(ok, lon), F.when(ok, lat)
 
 
 def with_parsed_pickup(trips: DataFrame) -> DataFrame:
-    """Add ``pickup_ts, lon, lat`` (null where invalid) to each trip row."""
+    """``trip_id, pickup_ts, lon, lat`` for each trip row (null where invalid)."""
     lon, lat = parse_point(F.col("pickup_point"))
-    return trips.select("*", parse_wall_clock(F.col("pickup_time")).alias("pickup_ts"),
-                        lon.alias("lon"), lat.alias("lat"))
+    return computed_once(trips, ["trip_id"], {
+        "pickup_ts": parse_wall_clock(F.col("pickup_time")), "lon": lon, "lat": lat})
 
 
 def parse_trips(trips: DataFrame) -> DataFrame:
@@ -72,5 +78,5 @@ def trip_rejects(trips: DataFrame) -> DataFrame:
 def valid_points(trips: DataFrame) -> DataFrame:
     """``trip_id, lon, lat`` of every row with a valid pickup point (time ignored)."""
     lon, lat = parse_point(F.col("pickup_point"))
-    return (trips.select("trip_id", lon.alias("lon"), lat.alias("lat"))
-            .where(F.col("lon").isNotNull()))
+    return computed_once(trips, ["trip_id"], {"lon": lon, "lat": lat}).where(
+        F.col("lon").isNotNull())
