@@ -33,9 +33,13 @@ def trim_spaces(text: Column) -> Column:
     return F.trim(text)
 
 
+# Space, tab, line feed, vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def trim_whitespace(text: Column) -> Column:
-    """Remove surrounding white space of any kind."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove surrounding white space of any kind (a character-set trim, no regex)."""
+    return F.trim(text, F.lit(WHITESPACE))
 
 
 def computed_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:

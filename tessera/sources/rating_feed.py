@@ -25,17 +25,21 @@ LINE_PATTERN = (rf"^ *({INTEGER_BODY}) *:: *({INTEGER_BODY}) *:: *({DECIMAL_BODY
 
 
 def with_parsed_line(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``userid, movieid, rating`` and a boolean ``loads`` to each feed row."""
-    body = trim_whitespace(F.regexp_replace(F.col(line_col), "\r$", ""))
+    """Add ``userid, movieid, rating`` and a boolean ``loads`` to each feed row.
+
+    Trimming white space also drops a trailing carriage return. The trimmed text is
+    materialised once; the fields are then extracted from it.
+    """
+    trimmed = computed_once(lines, lines.columns, {"_body": trim_whitespace(F.col(line_col))})
+    body = F.col("_body")
     matched = body.rlike(LINE_PATTERN)
 
     def field(i: int, kind: str) -> Column:
         return F.when(matched, F.regexp_extract(body, LINE_PATTERN, i).try_cast(kind))
 
-    userid, movieid = field(1, "bigint"), field(2, "bigint")
-    rating, stamp = field(3, "double"), field(4, "bigint")
-    parsed = computed_once(lines, lines.columns, {
-        "userid": userid, "movieid": movieid, "rating": rating, "_stamp": stamp})
+    parsed = computed_once(trimmed, lines.columns, {
+        "userid": field(1, "bigint"), "movieid": field(2, "bigint"),
+        "rating": field(3, "double"), "_stamp": field(4, "bigint")})
     loads = (F.col("userid").isNotNull() & F.col("movieid").isNotNull()
              & F.col("rating").isNotNull() & F.col("_stamp").isNotNull())
     return parsed.select(
