@@ -80,12 +80,18 @@ def _write_rejects(rows: DataFrame, path: str, batch: int) -> None:
 def write_routed(rows: DataFrame, path: str, batch: int, strict: bool = False) -> None:
     """Write rows carrying a ``fragment`` as batch ``batch``; rows whose fragment is
     null go to the layout's ``_rejects`` (or raise with ``strict=True``)."""
-    if strict:
-        unrouted = rows.where(F.col("fragment").isNull()).limit(1).count()
-        if unrouted:
-            raise ValueError("rows outside the layout's domain; pass strict=False to quarantine")
-    _write_batch(rows.where(F.col("fragment").isNotNull()), path, batch)
-    _write_rejects(rows.where(F.col("fragment").isNull()), path, batch)
+    # Both writes read the same routed rows; keep them for the second one (a lost
+    # block is recomputed from the plan).
+    rows = rows.persist()
+    try:
+        if strict:
+            unrouted = rows.where(F.col("fragment").isNull()).limit(1).count()
+            if unrouted:
+                raise ValueError("rows outside the layout's domain; pass strict=False to quarantine")
+        _write_batch(rows.where(F.col("fragment").isNotNull()), path, batch)
+        _write_rejects(rows.where(F.col("fragment").isNull()), path, batch)
+    finally:
+        rows.unpersist()
 
 
 def create_layout(spark: SparkSession, path: str, manifest: Manifest) -> None:

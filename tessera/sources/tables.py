@@ -23,10 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     already has that many input splits is left alone (no extra shuffle).
     """
     df = spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism when ``df`` has fewer
+    partitions than that; otherwise return it unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 

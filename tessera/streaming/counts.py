@@ -22,6 +22,7 @@ from tessera.functions.cells import Grid
 from tessera.operators import hotspots as hs
 from tessera.operators import zones as zn
 from tessera.session import join_path, path_exists
+from tessera.sources.tables import spread_rows
 from tessera.sources.trips import parse_trips, trip_rejects, valid_points
 from tessera.sources.zones import zone_bounds
 
@@ -85,7 +86,7 @@ CELL_COUNT_SCHEMA = "x int, y int, z int, n bigint"
 def merge_cell_batch(batch: DataFrame, batch_id: int, out: str, grid: Grid) -> None:
     """Quarantine this batch's invalid trips and store the merged cell counts."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    batch = spread_rows(batch).persist()
     try:
         (trip_rejects(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.bands import band_bounds
 from tessera.operators import fragments as fr
 from tessera.session import join_path, path_exists
+from tessera.sources.tables import spread_rows
 from tessera.sources import rating_feed as feed
 
 
@@ -29,7 +30,7 @@ def append_feed_batch(batch: DataFrame, batch_id: int, paths: dict[str, str],
     """One micro-batch: quarantine rejected lines, then append the kept rows to both
     layouts under this batch id (a replay replaces its own earlier attempt)."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    batch = spread_rows(batch).persist()
     try:
         (feed.quarantined_lines(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
