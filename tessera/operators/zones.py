@@ -12,12 +12,15 @@ Plan: a binned equi-join instead of a nested loop.
 
 The exploded zone table is broadcast only after counting it against
 ``broadcast_rows``; beyond that the join is a shuffle join (adaptive execution
-splits skewed bins). Counting jobs first aggregate points by location, so a hot
-taxi stand becomes one row per task before any shuffle.
+splits skewed bins). With a broadcast zone side the points are never shuffled;
+with a shuffled one, counting jobs first aggregate points by location on the map
+side, so a busy taxi stand becomes one row per task before the shuffle.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,27 +73,43 @@ def _point_bins(points: DataFrame, levels: list[int], base_step: float) -> DataF
                     F.col("_b.bx").alias("bx"), F.col("_b.by").alias("by")))
 
 
+@dataclass
+class ZoneSide:
+    """The exploded zone table, the bin levels in use, and whether it is broadcast."""
+
+    bins: DataFrame
+    levels: list[int]
+    broadcast: bool
+
+
+def zone_side(bounds: DataFrame, base_step: float = BASE_STEP, max_bins: int = MAX_BINS,
+              broadcast_rows: int = BROADCAST_ROWS) -> ZoneSide:
+    """Explode the zones over their bins and decide, by counting the bin rows, whether
+    they are small enough to broadcast."""
+    bins = zone_bins(bounds, base_step, max_bins)
+    # The level list is tiny: one value per size class of zone in use.
+    levels = sorted(r.level for r in bins.select("level").distinct().collect())
+    small = bool(levels) and bins.count() <= broadcast_rows
+    return ZoneSide(F.broadcast(bins) if small else bins, levels, small)
+
+
 def range_join(points: DataFrame, bounds: DataFrame, base_step: float = BASE_STEP,
-               max_bins: int = MAX_BINS, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+               max_bins: int = MAX_BINS, broadcast_rows: int = BROADCAST_ROWS,
+               side: ZoneSide | None = None) -> DataFrame:
     """Every (zone row, point row) pair with the point inside the zone.
 
     ``points`` needs ``lon, lat``; ``bounds`` needs ``min_lon, max_lon, min_lat,
     max_lat``. Output: all columns of both sides.
     """
-    bins = zone_bins(bounds, base_step, max_bins)
-    # The level list is tiny (at most MAX_LEVEL + 1 values).
-    levels = sorted(r.level for r in bins.select("level").distinct().collect())
-    if not levels:
+    side = side or zone_side(bounds, base_step, max_bins, broadcast_rows)
+    if not side.levels:
         spark = points.sparkSession
         schema = points.select(*points.columns).schema
         for field in bounds.schema.fields:
             schema = schema.add(field)
         return spark.createDataFrame([], schema)
-    side = bins
-    if bins.count() <= broadcast_rows:
-        side = F.broadcast(bins)
-    pts = _point_bins(points, levels, base_step)
-    joined = pts.join(side, ["level", "bx", "by"])
+    pts = _point_bins(points, side.levels, base_step)
+    joined = pts.join(side.bins, ["level", "bx", "by"])
     return (joined.where(contains(F.col("min_lon"), F.col("max_lon"), F.col("min_lat"),
                                   F.col("max_lat"), F.col("lon"), F.col("lat")))
             .drop("level", "bx", "by"))
@@ -118,8 +137,15 @@ def zone_point_counts(points: DataFrame, zones: DataFrame, per_zone_row: bool =
     bounds = zone_bounds(zones)
     distinct = bounds.groupBy("rectangle", "min_lon", "max_lon", "min_lat", "max_lat").agg(
         F.count(F.lit(1)).alias("_copies"))
-    located = _located_counts(points, keys)
-    pairs = range_join(located, distinct, **kw)
+    side = zone_side(distinct, **kw)
+    if side.broadcast:
+        # Points stream through a broadcast join: no shuffle of the points at all.
+        located = points.select("lon", "lat", *keys, F.lit(1).cast("bigint").alias("_pts"))
+    else:
+        # Shuffle join: collapse repeated locations (a busy taxi stand) on the map side
+        # before the points are shuffled by bin.
+        located = _located_counts(points, keys)
+    pairs = range_join(located, distinct, side=side)
     weight = F.col("_pts") * (F.col("_copies") if per_zone_row else F.lit(1))
     counts = pairs.groupBy("rectangle", *keys).agg(F.sum(weight).cast("bigint").alias("point_count"))
     if include_empty:

@@ -58,6 +58,9 @@ def test_edges_corners_flips_and_duplicates(spark):
     counts = {r.rectangle: r.point_count
               for r in zn.zone_point_counts(points, zones, per_zone_row=True).collect()}
     assert counts["0,0,1,1"] == 2 * 5
+    shuffled = {r.rectangle: r.point_count for r in zn.zone_point_counts(
+        points, zones, per_zone_row=True, broadcast_rows=0).collect()}
+    assert shuffled == counts
     distinct = {r.rectangle: r.point_count for r in zn.zone_point_counts(
         points, zones, per_zone_row=False, include_empty=True).collect()}
     assert distinct["0,0,1,1"] == 5 and "1,2,3" not in distinct
