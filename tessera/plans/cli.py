@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tessera.plans.hotspots import run_hot_cell_analysis
 from tessera.plans.zones import run_hot_zone_analysis
 from tessera.sources.files import load_trips, load_zones
+from tessera.sources.tables import spread_rows
 
 
 @dataclass
@@ -57,7 +58,7 @@ def parse_tasks(args: list[str]) -> tuple[str, list[Task]]:
 
 def _read_trips(spark: SparkSession, source: str) -> DataFrame:
     if source.endswith(".parquet"):
-        return spark.read.parquet(source)
+        return spread_rows(spark.read.parquet(source))
     return load_trips(spark, source)
 
 
