@@ -52,6 +52,15 @@ def _bucketed(df: DataFrame, bucket_key, rows_per_bucket: int):
     return bucketizer.transform(keyed), total, len(splits)
 
 
+def _with_offsets(bucketed: DataFrame, offsets: DataFrame, nb: int) -> DataFrame:
+    """Attach each bucket's offset. One bucket starts at 0 and needs no join."""
+    if nb <= 1:
+        return bucketed.withColumn("_offset", F.lit(0).cast("bigint"))
+    if nb <= MAX_BROADCAST_BUCKETS:
+        offsets = F.broadcast(offsets)
+    return bucketed.join(offsets.select("_bucket", "_offset"), "_bucket")
+
+
 def _offsets(bucketed: DataFrame) -> DataFrame:
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -69,12 +78,9 @@ def with_positions(df: DataFrame, order_by: list, bucket_key,
     ``order_by`` are numbered in an unspecified order, so give a unique order.
     """
     bucketed, total, nb = _bucketed(df, bucket_key, rows_per_bucket)
-    offsets = _offsets(bucketed)
-    if nb <= MAX_BROADCAST_BUCKETS:
-        offsets = F.broadcast(offsets)
     order = [_as_col(c) for c in order_by]
     w = Window.partitionBy("_bucket").orderBy(*order)
-    rows = (bucketed.join(offsets.select("_bucket", "_offset"), "_bucket")
+    rows = (_with_offsets(bucketed, _offsets(bucketed), nb)
             .withColumn(position_col,
                         (F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
             .drop("_bucket", "_bkey", "_offset"))
@@ -94,11 +100,9 @@ def slice_rows(df: DataFrame, order_by: list, bucket_key, offset: int, count: in
     bucketed, _total, nb = _bucketed(df, bucket_key, rows_per_bucket)
     offsets = _offsets(bucketed).where(
         (F.col("_offset") < offset + count) & (F.col("_offset") + F.col("_size") > offset))
-    if nb <= MAX_BROADCAST_BUCKETS:
-        offsets = F.broadcast(offsets)
     order = [_as_col(c) for c in order_by]
     w = Window.partitionBy("_bucket").orderBy(*order)
-    return (bucketed.join(offsets.select("_bucket", "_offset"), "_bucket")
+    return (_with_offsets(bucketed, offsets, nb)
             .withColumn(position_col,
                         (F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
             .where(F.col(position_col).between(offset, offset + count - 1))
