@@ -27,28 +27,39 @@ DEFAULT_GRID = Grid()
 TOP_CELLS = 50
 
 
+def with_cells(pickups: DataFrame, step: float = CELL_STEP) -> DataFrame:
+    """Add the cell ``x, y, z`` of each parsed pickup; z is the day of month."""
+    return (pickups.withColumn("x", cell_index(F.col("lon"), step))
+            .withColumn("y", cell_index(F.col("lat"), step))
+            .withColumn("z", F.dayofmonth("pickup_ts").cast("int")))
+
+
+def clip_to_grid(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Keep rows whose cell numbers lie inside the grid's inclusive bounds."""
+    return cells.where(grid.contains(F.col("x"), F.col("y"), F.col("z")))
+
+
 def trip_cells(pickups: DataFrame, step: float = CELL_STEP) -> DataFrame:
     """``trip_id, x, y, z`` for parsed pickups; z is the day of month. No bounds."""
-    return pickups.select(
-        "trip_id",
-        cell_index(F.col("lon"), step).alias("x"),
-        cell_index(F.col("lat"), step).alias("y"),
-        F.dayofmonth("pickup_ts").cast("int").alias("z"))
+    return with_cells(pickups, step).select("trip_id", "x", "y", "z")
 
 
 def cell_counts(pickups: DataFrame, grid: Grid = DEFAULT_GRID, step: float = CELL_STEP,
                 extra_keys: list[str] | None = None) -> DataFrame:
     """``[extra_keys...], x, y, z, n``: pickups per occupied in-grid cell."""
     keys = list(extra_keys or [])
-    cells = pickups.select(
-        *keys,
-        cell_index(F.col("lon"), step).alias("x"),
-        cell_index(F.col("lat"), step).alias("y"),
-        F.dayofmonth("pickup_ts").cast("int").alias("z"))
-    return (cells.where(grid.contains(F.col("x"), F.col("y"), F.col("z")))
+    cells = with_cells(pickups.select(*keys, "lon", "lat", "pickup_ts"), step)
+    return (clip_to_grid(cells, grid)
             .groupBy(*keys, "x", "y", "z").agg(F.count(F.lit(1)).alias("n")))
 
 
+def with_neighbour_counts(cells: DataFrame, grid: Grid = DEFAULT_GRID,
+                          include_self: bool = True) -> DataFrame:
+    """Add ``weight``: the number of grid cells in each cell's 3x3x3 neighbourhood."""
+    return cells.withColumn("weight", neighbourhood_weight(F.col("x"), F.col("y"), F.col("z"),
+                                                           grid, include_self))
+
+
 def grid_moments(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """One row: ``cells, points, mean, stddev`` over all grid cells, empty ones as 0.
 

@@ -146,3 +146,19 @@ def flag_violating_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
     if table == "ratings":
         bad = bad | rating_out_of_range(F.col("rating"))
     return df.select(*cols, bad.alias("_bad"))
+
+
+class ConstraintViolation(ValueError):
+    """Raised by a strict validation when any declared constraint is broken."""
+
+
+def validate_tables(tables: dict[str, DataFrame], strict: bool = False) -> DataFrame:
+    """The thirteen-rule report; with ``strict=True`` raise if any rule is broken,
+    so that a caller can refuse to write anything."""
+    report = validation_report(tables)
+    if strict:
+        broken = report.where(F.col("violations") > 0).collect()
+        if broken:
+            detail = ", ".join(f"{r.table_name} {r.rule}: {r.violations}" for r in broken)
+            raise ConstraintViolation(detail)
+    return report

@@ -168,3 +168,28 @@ def by_corners(counts: DataFrame) -> DataFrame:
     numbered = with_positions(rows, order, bucket_key=-F.col("x1")).rows
     return numbered.select((F.col("position") + 1).cast("int").alias("position"), "rectangle",
                            "point_count")
+
+
+def distinct_zones(zones: DataFrame) -> DataFrame:
+    """One row per parsing rectangle text with its stored corners."""
+    return (zone_bounds(zones).select("rectangle", "x1", "y1", "x2", "y2")
+            .dropDuplicates(["rectangle"]))
+
+
+def hot_zones(points: DataFrame, zones: DataFrame, order: str = "rectangle",
+              dedupe_zones: bool = False, include_empty: bool = False) -> DataFrame:
+    """Zone counts, ordered.
+
+    ``order='rectangle'`` sorts by rectangle text and returns ``rectangle,
+    point_count``; ``order='corners'`` numbers rows by the stored corners,
+    descending, and returns ``position, rectangle, point_count``. By default a
+    rectangle listed twice counts twice and zones without points are left out;
+    ``dedupe_zones`` and ``include_empty`` change that.
+    """
+    counts = zone_point_counts(points, zones, per_zone_row=not dedupe_zones,
+                               include_empty=include_empty)
+    if order == "rectangle":
+        return counts.orderBy("rectangle")
+    if order == "corners":
+        return by_corners(counts)
+    raise ValueError("order must be 'rectangle' or 'corners'")

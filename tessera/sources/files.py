@@ -66,6 +66,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_id", "line")
 
 
+def load_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows ``line_id, userid, movieid, rating`` of a ``::`` rating feed file;
+    the timestamp is dropped and lines that do not parse are left out (see
+    ``tessera.sources.rating_feed.rating_line_rejects`` for them)."""
+    from tessera.sources.rating_feed import load_rating_lines
+    return load_rating_lines(read_lines(spark, path))
+
+
 def load_trips(spark: SparkSession, path: str) -> DataFrame:
     """Read ';'-separated trip records as ``trip_id, pickup_time, pickup_point``.
 

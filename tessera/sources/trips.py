@@ -52,14 +52,25 @@ def with_parsed_pickup(trips: DataFrame) -> DataFrame:
         "pickup_ts": parse_wall_clock(F.col("pickup_time")), "lon": lon, "lat": lat})
 
 
+def with_coordinates(df: DataFrame, point_col: str = "pickup_point") -> DataFrame:
+    """Add ``lon, lat`` parsed from ``(lon,lat)`` text (null where invalid)."""
+    lon, lat = parse_point(F.col(point_col))
+    return computed_once(df, df.columns, {"lon": lon, "lat": lat})
+
+
+def with_calendar(df: DataFrame, ts_col: str = "pickup_ts") -> DataFrame:
+    """Add ``day_of_month`` and ``day_of_year`` of a timestamp column."""
+    return df.withColumn("day_of_month", F.dayofmonth(ts_col)) \
+        .withColumn("day_of_year", F.dayofyear(ts_col))
+
+
 def parse_trips(trips: DataFrame) -> DataFrame:
     """Rows with a valid pickup time and point: ``trip_id, pickup_ts, lon, lat,
     day_of_month, day_of_year``. Repeated rows stay repeated."""
-    return (with_parsed_pickup(trips)
-            .where(F.col("pickup_ts").isNotNull() & F.col("lon").isNotNull())
-            .select("trip_id", "pickup_ts", "lon", "lat",
-                    F.dayofmonth("pickup_ts").alias("day_of_month"),
-                    F.dayofyear("pickup_ts").alias("day_of_year")))
+    valid = (with_parsed_pickup(trips)
+             .where(F.col("pickup_ts").isNotNull() & F.col("lon").isNotNull()))
+    return with_calendar(valid).select("trip_id", "pickup_ts", "lon", "lat", "day_of_month",
+                                       "day_of_year")
 
 
 def trip_rejects(trips: DataFrame) -> DataFrame:

@@ -127,3 +127,14 @@ def test_movie_tables_load_matches_reference_sql(spark, request, folder, tmp_pat
     data = request.getfixturevalue(folder)
     assert_same_rows(plans.movie_tables_load(spark, data, str(tmp_path)), data,
                      sql.MOVIE_TABLES_LOAD_SQL)
+
+
+def test_strict_validation_raises(spark):
+    t = _frames(spark)
+    t["users"] = spark.createDataFrame([(10, "x"), (11, "y"), (13, "z"), (12, "w")],
+                                       "userid long, name string")
+    t["taginfo"] = spark.createDataFrame([(1, "a")], "tagid long, content string")
+    t["tags"] = spark.createDataFrame([], "userid long, movieid long, tagid long, timestamp long")
+    with pytest.raises(ig.ConstraintViolation):
+        ig.validate_tables(t, strict=True)
+    assert ig.validate_tables(t).count() == 13

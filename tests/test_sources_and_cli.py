@@ -88,3 +88,11 @@ def test_runner_writes_each_task_and_fails_late(spark, sf_dir, out_dir):
     assert os.path.exists(bad + "0") and not os.path.exists(bad + "1")
     with pytest.raises(cli.TaskError):
         cli.run_tasks(spark, [bad, "coldanalysis", trips])
+
+
+def test_load_ratings_from_a_feed_file(spark, out_dir):
+    path = os.path.join(out_dir, "feed.txt")
+    with open(path, "w", newline="") as fh:
+        fh.write("1::122::5::838985046\r\n1::185::4.5::838983525\r\nnot a rating line")
+    rows = files.load_ratings(spark, path).orderBy("line_id").collect()
+    assert [(r.line_id, r.movieid, r.rating) for r in rows] == [(0, 122, 5.0), (1, 185, 4.5)]

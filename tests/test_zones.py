@@ -80,3 +80,18 @@ def test_written_rectangles_keep_surrounding_spaces(spark, out_dir):
     zones = spark.createDataFrame([("0,0,1,1 ",), (" 0,0,1,1",)], "rectangle string")
     got = plans.run_hot_zone_analysis(spark, trips, zones, out_dir).collect()
     assert sorted(r.rectangle for r in got) == [" 0,0,1,1", "0,0,1,1 "]
+
+
+def test_hot_zones_orders_and_options(spark):
+    points = spark.createDataFrame([(1, 0.5, 0.5), (2, 2.5, 2.5)], "trip_id long, lon double, lat double")
+    zones = spark.createDataFrame([("0,0,1,1",), ("0,0,1,1",), ("2,2,3,3",), ("5,5,6,6",)],
+                                  "rectangle string")
+    by_text = [(r.rectangle, r.point_count) for r in zn.hot_zones(points, zones).collect()]
+    assert by_text == [("0,0,1,1", 2), ("2,2,3,3", 1)]
+    corners = [(r.position, r.rectangle) for r in zn.hot_zones(points, zones, order="corners")
+               .orderBy("position").collect()]
+    assert corners == [(1, "2,2,3,3"), (2, "0,0,1,1")]
+    every = {r.rectangle: r.point_count for r in zn.hot_zones(
+        points, zones, dedupe_zones=True, include_empty=True).collect()}
+    assert every == {"0,0,1,1": 1, "2,2,3,3": 1, "5,5,6,6": 0}
+    assert zn.distinct_zones(zones).count() == 3
