@@ -70,10 +70,16 @@ def businesses_near_any(spark: SparkSession, data_dir: str) -> DataFrame:
                               RADIUS_MILES, match="any")
 
 
-def export_businesses(spark: SparkSession, businesses: DataFrame, out_path: str) -> DataFrame:
-    """Write the documents as one CSV table with a header and return the table."""
+def export_businesses(spark: SparkSession, businesses: DataFrame, out_path: str,
+                      single_file: bool = False) -> DataFrame:
+    """Write the documents as a CSV table with a header and return the table.
+
+    By default every task writes its own part file, each starting with the header
+    line, so the export scales with the cluster; ``single_file=True`` writes one
+    file through one task, for small tables that must be a single file.
+    """
     table = pl.tabulate(businesses)
-    write_csv(table, out_path, header=True, single_file=True)
+    write_csv(table, out_path, header=True, single_file=single_file)
     return table
 
 

@@ -84,7 +84,7 @@ def test_city_search_writes_dollar_lines(spark, out_dir):
 
 def test_export_round_trip(spark, out_dir):
     path = os.path.join(out_dir, "data.csv")
-    plans.export_businesses(spark, _docs(spark), path)
+    plans.export_businesses(spark, _docs(spark), path, single_file=True)
     files = glob.glob(os.path.join(path, "part-*.csv"))
     assert len(files) == 1
     with open(files[0], newline="") as fh:
@@ -95,3 +95,11 @@ def test_export_round_trip(spark, out_dir):
     assert json.loads(by_id["a"][5]) == ["Pizza", "Restaurants"]
     assert by_id["c"][5] == "[]"
     assert by_id["d"][5] == "" and by_id["b"][2] == ""
+
+
+def test_parallel_export_reads_back_whole(spark, out_dir):
+    path = os.path.join(out_dir, "parts")
+    docs = _docs(spark).repartition(3)
+    plans.export_businesses(spark, docs, path)
+    back = spark.read.option("header", True).option("escape", '"').csv(path)
+    assert back.count() == 5 and back.columns[0] == "business_id"
