@@ -39,6 +39,16 @@ def zone_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("rectangle", "day_of_month", "point_count")
 
 
+def zone_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups inside each distinct zone per hour of day (0-23), whatever the date:
+    when each zone is busy. Trips must have a valid time and point."""
+    pickups = parse_trips(read_table(spark, data_dir, "trips", spread=True)).withColumn(
+        "hour", F.hour("pickup_ts"))
+    return zn.zone_point_counts(pickups, read_table(spark, data_dir, "zones"),
+                                per_zone_row=False, extra_keys=["hour"]) \
+        .select("rectangle", "hour", "point_count")
+
+
 def hot_zone_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Hit zones and their pair counts (a rectangle listed twice counts twice)."""
     return zn.zone_point_counts(valid_points(trips), zones, per_zone_row=True)

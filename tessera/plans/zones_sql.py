@@ -70,3 +70,10 @@ dz AS (SELECT DISTINCT rectangle, x1, y1, x2, y2 FROM zok)
 SELECT rectangle, CAST(day(pickup_ts) AS INTEGER) AS day_of_month, COUNT(*) AS point_count
 FROM dz JOIN parsed ON {INSIDE} GROUP BY 1, 2
 """
+
+ZONE_HOURLY_COUNTS_SQL = f"""
+WITH {PARSED_TRIPS}, {PARSED_ZONES},
+dz AS (SELECT DISTINCT rectangle, x1, y1, x2, y2 FROM zok)
+SELECT rectangle, CAST(hour(pickup_ts) AS INTEGER) AS hour, COUNT(*) AS point_count
+FROM dz JOIN parsed ON {INSIDE} GROUP BY 1, 2
+"""

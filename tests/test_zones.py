@@ -16,6 +16,7 @@ CASES = [
     ("hot_zones_all", sql.HOT_ZONES_ALL_SQL),
     ("hot_zones_by_corners", sql.HOT_ZONES_BY_CORNERS_SQL),
     ("zone_daily_counts", sql.ZONE_DAILY_COUNTS_SQL),
+    ("zone_hourly_counts", sql.ZONE_HOURLY_COUNTS_SQL),
 ]
 
 
