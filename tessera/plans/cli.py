@@ -21,7 +21,6 @@ import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.plans.hotspots import run_hot_cell_analysis
 from tessera.plans.zones import run_hot_zone_analysis

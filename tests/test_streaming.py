@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
 
 from tessera.plans import fragmentation_sql, hotspots_sql, streams, zones_sql
 from tessera.streaming import counts, rating_fragments
