@@ -81,3 +81,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def reusable(df):
+    """Materialise a result that later steps read several times.
+
+    With a checkpoint folder the rows are written there and the lineage is cut
+    (``checkpoint``), which survives the loss of an executor; without one they are
+    kept with ``persist`` and recomputed from the plan if a block is lost.
+    """
+    if checkpoint_root(df.sparkSession):
+        if not df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
+        return df.checkpoint(eager=True)
+    return df.persist()
