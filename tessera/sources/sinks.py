@@ -44,15 +44,18 @@ def write_ranked_csv(df: DataFrame, path: str, order_by: list, single_file: bool
                      header: bool = False, drop_sort_columns: bool = False) -> None:
     """Write headerless CSV in the order ``order_by``, overwriting the folder.
 
-    ``orderBy`` range-partitions the rows, so part files are in order and each is
-    sorted; with ``single_file`` the sorted rows are written by one task.
+    Without ``single_file``, ``orderBy`` range-partitions the rows, so part files are
+    in order and each is sorted; with it the rows are sorted and written by one task.
     ``drop_sort_columns`` leaves the named sort columns out of the file.
     """
-    ordered = df.orderBy(*order_by)
+    if single_file:
+        # One task writes the file anyway: move the rows to one partition (upstream
+        # work stays parallel) and sort there instead of range-partitioning first.
+        ordered = df.repartition(1).sortWithinPartitions(*order_by)
+    else:
+        ordered = df.orderBy(*order_by)
     if drop_sort_columns:
         ordered = ordered.drop(*[c for c in order_by if isinstance(c, str)])
-    if single_file:
-        ordered = ordered.coalesce(1)
     (ordered.write.mode("overwrite").option("header", header).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
