@@ -234,7 +234,7 @@ def labelled(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fragment_query(spark: SparkSession, range_path: str, other_path: str, lo: float,
-                   hi: float) -> DataFrame:
+                   hi: float, paired: bool = True) -> DataFrame:
     """Rows with ``lo <= rating <= hi``, each reported with both fragments holding it.
 
     For every range-layout row in the range and every distinct fragment of the
@@ -242,6 +242,9 @@ def fragment_query(spark: SparkSession, range_path: str, other_path: str, lo: fl
     out: one with the range label and one with the other label. The range side is
     pruned to the bands that can hold the range; the other side is reduced to
     distinct (values, fragment) before the join.
+
+    With ``paired=False`` each layout answers on its own: every stored row in the
+    range is reported once with its own label, with no join between the layouts.
     """
     rmanifest = read_manifest(spark, range_path)
     omanifest = read_manifest(spark, other_path)
@@ -251,6 +254,13 @@ def fragment_query(spark: SparkSession, range_path: str, other_path: str, lo: fl
     ranged = (read_layout(spark, range_path)
               .where(F.col("fragment").isin(bands) & in_range)
               .select(*keys, F.col("fragment").alias("_rf")))
+    if not paired:
+        own = read_layout(spark, other_path).where(in_range).select(
+            F.concat(F.lit(omanifest.prefix), F.col("fragment").cast("string")).alias("label"),
+            *keys)
+        return ranged.select(
+            F.concat(F.lit(rmanifest.prefix), F.col("_rf").cast("string")).alias("label"),
+            *keys).unionByName(own)
     other = (read_layout(spark, other_path).where(in_range)
              .select(*keys, F.col("fragment").alias("_of")).distinct())
     pairs = ranged.join(other, keys)

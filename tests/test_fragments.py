@@ -74,6 +74,10 @@ def test_golden_layouts_and_queries(spark, out_dir):
     point = sorted((r.label, r.movieid) for r in fr.fragment_query(spark, rpath, bpath, 4.5, 4.5)
                    .collect())
     assert point == [("rangeratingspart4", 185), ("roundrobinratingspart0", 185)]
+    unpaired = fr.fragment_query(spark, rpath, bpath, 1.5, 3.5, paired=False).collect()
+    assert len(unpaired) == 18
+    assert sorted(r.label for r in unpaired if r.label.startswith("range")) == sorted(
+        ["rangeratingspart1"] * 3 + ["rangeratingspart2"] * 3 + ["rangeratingspart3"] * 3)
 
 
 def test_appends_route_and_continue_the_turn(spark, out_dir):
