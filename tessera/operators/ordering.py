@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Offsets tables up to this many buckets are broadcast.
 MAX_BROADCAST_BUCKETS = 1_000_000
+# Quantiles computed together with the row count; more buckets need a second pass.
+QUANTILE_GRID = 1024
 
 
 @dataclass
@@ -36,16 +38,34 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _cut_points(keyed: DataFrame, rows_per_bucket: int) -> tuple[list[float], int]:
+    """Bucket cut points on ``_bkey`` and the row count.
+
+    One aggregate returns the count and a fixed grid of approximate quantiles; the
+    cut points are picked from that grid. Only when more buckets are needed than
+    the grid holds does a second pass ask for exactly as many quantiles.
+    """
+    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    stats = keyed.agg(F.count(F.lit(1)).alias("n"),
+                      F.percentile_approx("_bkey", grid, 10 * QUANTILE_GRID).alias("q")).first()
+    total = int(stats.n)
+    buckets = max(1, math.ceil(total / rows_per_bucket))
+    if buckets == 1:
+        return [], total
+    if buckets <= QUANTILE_GRID:
+        cuts = [stats.q[round(i * QUANTILE_GRID / buckets) - 1] for i in range(1, buckets)]
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = keyed.approxQuantile("_bkey", probs, 1.0 / (4 * buckets))
+    return sorted({c for c in cuts if math.isfinite(c)}), total
+
+
 def _bucketed(df: DataFrame, bucket_key, rows_per_bucket: int):
     keyed = df.withColumn(
         "_bkey", F.coalesce(_as_col(bucket_key).cast("double"), F.lit(float("-inf"))))
-    total = keyed.count()
-    buckets = max(1, math.ceil(total / rows_per_bucket))
-    if buckets == 1:
+    inner, total = _cut_points(keyed, rows_per_bucket)
+    if not inner:
         return keyed.withColumn("_bucket", F.lit(0.0)), total, 1
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = keyed.approxQuantile("_bkey", probs, 1.0 / (4 * buckets))
-    inner = sorted({c for c in cuts if math.isfinite(c)})
     splits = [float("-inf")] + inner + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket",
                             handleInvalid="keep")

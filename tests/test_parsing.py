@@ -102,3 +102,11 @@ def test_band_of_matches_definition(spark, n, halves):
             assert bounds[0] <= v <= bounds[1]
         else:
             assert bounds[f] < v <= bounds[f + 1]
+
+
+def test_positions_with_more_buckets_than_the_quantile_grid(spark):
+    keys = [(i * 7919) % 100003 for i in range(3000)]
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
+    got = {r.k: r.position for r in with_positions(df, [F.col("k")], F.col("k"),
+                                                     rows_per_bucket=2).rows.collect()}
+    assert got == {k: i for i, k in enumerate(sorted(keys))}
