@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 
 from tessera.plans import cli
-from tessera.plans import hotspots_sql, zones_sql
+from tessera.plans import hotspot_jobs, hotspot_jobs_sql, hotspots_sql, zones_sql
 from tessera.sources import files, rating_feed, sinks
-from tests.oracle import duckdb_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 
 def test_delimited_movie_table_round_trip(spark, out_dir):
@@ -96,3 +96,10 @@ def test_load_ratings_from_a_feed_file(spark, out_dir):
         fh.write("1::122::5::838985046\r\n1::185::4.5::838983525\r\nnot a rating line")
     rows = files.load_ratings(spark, path).orderBy("line_id").collect()
     assert [(r.line_id, r.movieid, r.rating) for r in rows] == [(0, 122, 5.0), (1, 185, 4.5)]
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_hotspot_entry_matches_reference_sql(spark, request, folder, out_dir):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(hotspot_jobs.hotspot_entry(spark, data, out_dir), data,
+                     hotspot_jobs_sql.HOTSPOT_ENTRY_SQL)
