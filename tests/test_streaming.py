@@ -80,3 +80,28 @@ def test_late_trips_and_restart_keep_cell_and_zone_counts(spark, small_dir, out_
     _cols, rejects = duckdb_rows(small_dir, hotspots_sql.TRIP_REJECTS_SQL)
     stored = spark.read.parquet(os.path.join(out, "_quarantine")).count()
     assert stored == len(rejects)
+
+
+def test_replayed_batches_do_not_count_twice(spark, small_dir, out_dir):
+    """A micro-batch retried after a failure runs again with the same id; the stored
+    results must be the same as after one run."""
+    from tessera.functions.cells import Grid
+    trips = spark.read.parquet(os.path.join(small_dir, "trips.parquet"))
+    first, second = trips.randomSplit([0.5, 0.5], seed=7)
+    cells_out = os.path.join(out_dir, "cells")
+    for batch_id, part in [(0, first), (1, second), (1, second)]:
+        counts.merge_cell_batch(part, batch_id, cells_out, Grid())
+    assert_same_rows(counts.cell_counts_result(spark, cells_out), small_dir,
+                     hotspots_sql.CELL_COUNTS_SQL)
+
+    lines = spark.read.parquet(os.path.join(small_dir, "rating_lines.parquet"))
+    cut = lines.approxQuantile("line_id", [0.5], 0.0)[0]
+    early, late = lines.where(lines.line_id <= cut), lines.where(lines.line_id > cut)
+    feed_out = os.path.join(out_dir, "feed")
+    paths = rating_fragments.prepare_layouts(spark, feed_out)
+    quarantine = os.path.join(feed_out, "_quarantine")
+    for batch_id, part in [(0, early), (0, early), (1, late), (1, late)]:
+        rating_fragments.append_feed_batch(part, batch_id, paths, quarantine)
+    sql = f"""WITH {fragmentation_sql.PARSED_LINES}
+    SELECT line_id, range_fragment, rr_fragment AS roundrobin_fragment FROM layouts"""
+    assert_same_rows(rating_fragments.fragments_by_line(spark, paths), small_dir, sql)
