@@ -57,18 +57,22 @@ def write_rating_layouts(spark: SparkSession, data_dir: str, out: str,
     both are written).
     """
     kept = kept_rows(spark, data_dir)
+    positional = [s for s in schemes if s in ("block", "roundrobin")]
+    numbered = total = None
+    if positional:
+        numbered, total = numbered_kept_rows(spark, kept, out)
+        # The written positions hold every kept row; later layouts read them instead
+        # of parsing the feed again.
+        kept = numbered.select(*fr.ROW_COLUMNS)
     paths = {}
     if "range" in schemes:
         paths["range"] = join_path(out, fr.RANGE_PREFIX)
         fr.write_range_layout(spark, kept, paths["range"], n)
-    positional = [s for s in schemes if s in ("block", "roundrobin")]
-    if positional:
-        numbered, total = numbered_kept_rows(spark, kept, out)
-        for scheme in positional:
-            folder = fr.ROUND_ROBIN_PREFIX if len(positional) == 1 else \
-                f"{fr.ROUND_ROBIN_PREFIX}-{scheme}"
-            paths[scheme] = join_path(out, folder)
-            fr.write_positional_layout(spark, numbered, total, paths[scheme], scheme, n)
+    for scheme in positional:
+        folder = fr.ROUND_ROBIN_PREFIX if len(positional) == 1 else \
+            f"{fr.ROUND_ROBIN_PREFIX}-{scheme}"
+        paths[scheme] = join_path(out, folder)
+        fr.write_positional_layout(spark, numbered, total, paths[scheme], scheme, n)
     return paths
 
 
@@ -174,7 +178,7 @@ def audit_fragments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     total = numbered.count()
     bounds = fr.read_manifest(spark, paths["range"]).bounds
     expected = {
-        "range": kept_rows(spark, data_dir).withColumn("fragment", band_of(F.col("rating"), bounds)),
+        "range": numbered.withColumn("fragment", band_of(F.col("rating"), bounds)),
         "block": fr.block_assign(numbered, total, N_FRAGMENTS),
         "roundrobin": fr.round_robin_assign(numbered, N_FRAGMENTS),
     }
