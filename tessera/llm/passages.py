@@ -17,6 +17,8 @@ Later copies of a whole text are recognised by hash and take no part in steps 2
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -143,7 +145,13 @@ def _find_repeats(length: int, merging: bool):
     """
     def run(batches):
         known, known_anchor = np.zeros(0, f"S{length}"), None
-        for rows, goes_on in _shards(batches):
+        for held, goes_on in _shards(batches):
+            unfinished = {known_anchor, held[-1][4] if goes_on else None}
+            rows, copies = _differing(held, unfinished, merging)
+            yield _stretch_batch(copies)
+            if not rows:
+                known_anchor = known_anchor if goes_on and known_anchor == held[-1][4] else None
+                continue
             text = np.frombuffer(b"".join(r[6] for r in rows), np.uint8)
             sizes, counts = np.array([len(r[6]) for r in rows]), np.array([r[3] for r in rows], np.int64)
             places, first = seen_before(text, np.cumsum(sizes) - sizes, counts, length)
@@ -168,6 +176,21 @@ def _find_repeats(length: int, merging: bool):
     return run
 
 
+def _differing(rows: list[tuple], unfinished: set, merging: bool) -> tuple[list[tuple], list[tuple]]:
+    """Rows that need comparison string by string, and reports of those equal to an earlier row.
+
+    The strings of one stretch differ, as each has the same anchor at another offset. So an
+    anchor with one kind of stretch needs no comparison, unless other shards have it too.
+    """
+    first, copies = {}, []
+    for row in rows:
+        if first.setdefault((row[4], row[6]), row) is not row:
+            copies.append((*row[:6], None))
+    kinds = Counter(anchor for anchor, _ in first)
+    return [row for row in first.values()
+            if kinds[row[4]] > 1 or row[4] in unfinished or row[5] > 1 and not merging], copies
+
+
 def _runs(rows: list, counts: np.ndarray, repeated: np.ndarray, length: int, merging: bool) -> pa.RecordBatch:
     """Runs of equal verdict within each stretch."""
     of = np.repeat(np.arange(len(rows)), counts)
