@@ -39,8 +39,8 @@ class Grid:
 
 
 def cell_index(coordinate: Column, step: float = CELL_STEP) -> Column:
-    """floor(coordinate / step) as an int, in double arithmetic."""
-    return F.floor(coordinate / F.lit(float(step))).cast("int")
+    """floor(coordinate / step) as a bigint, in double arithmetic; far-off coordinates fit."""
+    return F.floor(coordinate / F.lit(float(step)))
 
 
 def _axis_span(v: Column, lo: int, hi: int) -> Column:

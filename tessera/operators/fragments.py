@@ -95,8 +95,13 @@ def write_routed(rows: DataFrame, path: str, batch: int, strict: bool = False) -
 
 
 def create_layout(spark: SparkSession, path: str, manifest: Manifest) -> None:
-    """Start an empty layout: only the manifest exists."""
+    """Start an empty layout: only the manifest exists.
+
+    A folder that already holds a layout is refused, so that no rows of an earlier run stay.
+    """
     check_fragment_count(manifest.n)
+    if path_exists(spark, join_path(path, "_manifest")):
+        raise FileExistsError(f"{path} already holds a layout; give a new folder")
     write_manifest(spark, path, manifest)
 
 
@@ -136,7 +141,7 @@ def block_assign(numbered: DataFrame, total: int, n: int) -> DataFrame:
     by at most one."""
     check_fragment_count(n)
     return numbered.withColumn(
-        "fragment", F.floor(F.col("position") * F.lit(n) / F.lit(max(total, 1))).cast("int"))
+        "fragment", F.expr(f"cast(position * {int(n)}L div {max(int(total), 1)}L as int)"))
 
 
 def round_robin_assign(numbered: DataFrame, n: int, start: int = 0) -> DataFrame:

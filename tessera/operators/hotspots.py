@@ -36,12 +36,15 @@ def with_cells(pickups: DataFrame, step: float = CELL_STEP) -> DataFrame:
 
 def clip_to_grid(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Keep rows whose cell numbers lie inside the grid's inclusive bounds."""
-    return cells.where(grid.contains(F.col("x"), F.col("y"), F.col("z")))
+    kept = cells.where(grid.contains(F.col("x"), F.col("y"), F.col("z")))
+    return kept.withColumns({axis: F.col(axis).cast("int") for axis in ("x", "y", "z")})
 
 
 def trip_cells(pickups: DataFrame, step: float = CELL_STEP) -> DataFrame:
-    """``trip_id, x, y, z`` for parsed pickups; z is the day of month. No bounds."""
-    return with_cells(pickups, step).select("trip_id", "x", "y", "z")
+    """``trip_id, x, y, z`` for parsed pickups; z is the day of month. No bounds, but a cell
+    number beyond the range of an int is null."""
+    return with_cells(pickups, step).select(
+        "trip_id", F.col("x").try_cast("int").alias("x"), F.col("y").try_cast("int").alias("y"), "z")
 
 
 def cell_counts(pickups: DataFrame, grid: Grid = DEFAULT_GRID, step: float = CELL_STEP,
@@ -60,14 +63,18 @@ def with_neighbour_counts(cells: DataFrame, grid: Grid = DEFAULT_GRID,
                                                            grid, include_self))
 
 
+def _square(column: str) -> Column:
+    """The square as a double: that of a large count does not fit a bigint."""
+    return F.col(column).cast("double") * F.col(column).cast("double")
+
+
 def grid_moments(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """One row: ``cells, points, mean, stddev`` over all grid cells, empty ones as 0.
 
     ``stddev`` is the population deviation, clamped at 0 against rounding.
     """
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("points"),
-                      F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0)).cast("double")
-                      .alias("squares"))
+                      F.coalesce(F.sum(_square("n")), F.lit(0.0)).alias("squares"))
     n = float(grid.cells)
     mean = F.col("points") / F.lit(n)
     return sums.select(
@@ -86,7 +93,7 @@ def with_moments(counts: DataFrame, grid: Grid = DEFAULT_GRID,
     w = Window.partitionBy(*(keys or []))
     n = float(grid.cells)
     mean = F.sum("n").over(w).cast("double") / F.lit(n)
-    squares = F.sum(F.col("n") * F.col("n")).over(w).cast("double") / F.lit(n)
+    squares = F.sum(_square("n")).over(w) / F.lit(n)
     return (counts.withColumn("_mean", mean)
             .withColumn("_stddev", F.sqrt(F.greatest(squares - F.col("_mean") * F.col("_mean"),
                                                      F.lit(0.0)))))

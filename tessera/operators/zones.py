@@ -104,11 +104,9 @@ def range_join(points: DataFrame, bounds: DataFrame, base_step: float = BASE_STE
     """
     side = side or zone_side(bounds, base_step, max_bins, broadcast_rows)
     if not side.levels:
-        spark = points.sparkSession
-        schema = points.select(*points.columns).schema
-        for field in bounds.schema.fields:
-            schema = schema.add(field)
-        return spark.createDataFrame([], schema)
+        # no zone to hit: an empty result that is a stream if the points are one
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in bounds.schema.fields]
+        return points.where(F.lit(False)).select("*", *nulls)
     pts = _point_bins(points, side.levels, base_step)
     joined = pts.join(side.bins, ["level", "bx", "by"])
     return (joined.where(contains(F.col("min_lon"), F.col("max_lon"), F.col("min_lat"),

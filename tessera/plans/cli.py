@@ -87,7 +87,11 @@ def run_task(spark: SparkSession, task: Task, out: str) -> int:
 
 def run_tasks(spark: SparkSession, args: list[str]) -> DataFrame:
     """Run every task in order; returns ``task_index, task_name, rows_written``."""
-    out, tasks = parse_tasks(args)
+    return run_task_list(spark, *parse_tasks(args))
+
+
+def run_task_list(spark: SparkSession, out: str, tasks: list[Task]) -> DataFrame:
+    """Run tasks in order; returns ``task_index, task_name, rows_written``."""
     done = []
     for task in tasks:
         done.append((task.index, task.name, run_task(spark, task, out)))

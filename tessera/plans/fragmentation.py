@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.bands import band_bounds, band_of
 from tessera.operators import fragments as fr
 from tessera.operators.ordering import slice_rows
-from tessera.session import join_path, new_run_dir
+from tessera.session import checkpoint_root, join_path, new_run_dir, reusable
 from tessera.sources import rating_feed as feed
 from tessera.sources.sinks import write_lines
 from tessera.sources.tables import read_table
@@ -39,11 +39,14 @@ def kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered_kept_rows(spark: SparkSession, kept: DataFrame, out: str):
-    """Number kept rows by line_id once and store them under ``out/_positions`` so the
-    positional layouts and audits read the same numbering without recomputing it."""
+    """Number kept rows by line_id once; the layouts read the same numbering.
+
+    The numbered rows go to the session's checkpoint folder, so that the output holds the
+    layouts alone; without such a folder they go to ``_positions`` in the output.
+    """
     numbered = fr.positioned(kept)
-    path = join_path(out, "_positions")
-    numbered.rows.select(*fr.ROW_COLUMNS, "position").write.mode("overwrite").parquet(path)
+    path = new_run_dir(spark, "positions") if checkpoint_root(spark) else join_path(out, "_positions")
+    numbered.rows.select(*fr.ROW_COLUMNS, "position").write.parquet(path)
     return spark.read.parquet(path), numbered.total
 
 
@@ -171,11 +174,14 @@ def reconstruct_fragments(spark: SparkSession, data_dir: str,
 
 
 def audit_fragments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Completeness, disjointness and routing of the three stored layouts."""
+    """Completeness, disjointness and routing of the three stored layouts.
+
+    They are held against the feed, parsed and numbered anew, not against what was written.
+    """
     out = _out(spark, out_dir, "audit")
     paths = write_rating_layouts(spark, data_dir, out)
-    numbered = spark.read.parquet(join_path(out, "_positions"))
-    total = numbered.count()
+    feed_rows = fr.positioned(kept_rows(spark, data_dir))
+    numbered, total = reusable(feed_rows.rows), feed_rows.total
     bounds = fr.read_manifest(spark, paths["range"]).bounds
     expected = {
         "range": numbered.withColumn("fragment", band_of(F.col("rating"), bounds)),

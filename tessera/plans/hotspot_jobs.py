@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.cli import run_tasks
+from tessera.plans.cli import Task, run_task_list
 from tessera.session import join_path, new_run_dir
 
 
@@ -14,5 +14,5 @@ def hotspot_entry(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or new_run_dir(spark, "hotspot-tasks")
     trips = join_path(data_dir, "trips.parquet")
     zones = join_path(data_dir, "zones.parquet")
-    return run_tasks(spark, [join_path(out, "output"), "hotzoneanalysis", trips, zones,
-                             "hotcellanalysis", trips])
+    return run_task_list(spark, join_path(out, "output"), [
+        Task(0, "hotzoneanalysis", [trips, zones]), Task(1, "hotcellanalysis", [trips])])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cells import Grid
 from tessera.operators import hotspots as hs
-from tessera.session import new_run_dir
+from tessera.session import join_path, new_run_dir
 from tessera.sources.sinks import write_ranked_csv
 from tessera.sources.tables import read_table
 from tessera.sources.trips import parse_trips as parse_trip_rows
@@ -20,8 +20,13 @@ def _pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_trip_rows(read_table(spark, data_dir, "trips", spread=True))
 
 
-def parse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed pickups: trip_id, pickup_ts, lon, lat, day_of_month, day_of_year."""
+def parse_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed pickups: trip_id, pickup_ts, lon, lat, day_of_month, day_of_year.
+
+    Trips that do not parse are written, with the reason, to ``_quarantine`` in the output folder.
+    """
+    out = out_dir or new_run_dir(spark, "trip-load")
+    trip_rejects(spark, data_dir).write.parquet(join_path(out, "_quarantine"))
     return _pickups(spark, data_dir)
 
 

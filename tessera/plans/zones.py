@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import zones as zn
-from tessera.session import new_run_dir
+from tessera.session import join_path, new_run_dir
 from tessera.sources.sinks import write_ranked_csv
 from tessera.sources.tables import read_table
 from tessera.sources.trips import parse_trips, valid_points
 from tessera.sources.zones import zone_bounds as parse_zone_bounds
+from tessera.sources.zones import zone_rejects
 
 
-def zone_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored corners and normalised bounds of every parsing zone row."""
-    return parse_zone_bounds(read_table(spark, data_dir, "zones"))
+def zone_bounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored corners and normalised bounds of every parsing zone row.
+
+    Malformed rectangles are written to ``_quarantine`` in the output folder.
+    """
+    zones = read_table(spark, data_dir, "zones")
+    zone_rejects(zones).write.parquet(join_path(out_dir or new_run_dir(spark, "zone-load"), "_quarantine"))
+    return parse_zone_bounds(zones)
 
 
 def points_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,9 @@ def with_parsed_line(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     parsed = computed_once(trimmed, lines.columns, {
         "userid": field(1, "bigint"), "movieid": field(2, "bigint"),
-        "rating": field(3, "double"), "_stamp": field(4, "bigint")})
+        "rating": field(3, "double")})
     loads = (F.col("userid").isNotNull() & F.col("movieid").isNotNull()
-             & F.col("rating").isNotNull() & F.col("_stamp").isNotNull())
+             & F.col("rating").isNotNull())
     return parsed.select(
         *lines.columns,
         F.when(loads, F.col("userid")).alias("userid"),

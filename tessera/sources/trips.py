@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import DECIMAL_BODY, computed_once
 
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 # Two decimal numbers separated by one comma, spaces around each allowed; it is
 # matched after every '(' and ')' has been removed.
 POINT_PATTERN = rf"^ *({DECIMAL_BODY}) *, *({DECIMAL_BODY}) *\z"

@@ -1,7 +1,9 @@
-"""Rating-feed jobs: reference SQL at scale, the 20-row golden and layout invariants."""
+"""Rating-feed jobs: reference SQL at scale, small layouts with known answers and layout invariants."""
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,43 +43,62 @@ def test_matches_reference_sql(spark, request, folder, name, statement):
     assert_same_rows(getattr(plans, name)(spark, data), data, statement)
 
 
-# Twenty feed lines of one user, as in the original coursework test data.
-GOLDEN_MOVIES = [122, 185, 231, 292, 316, 329, 355, 356, 362, 364, 370, 377, 420, 466, 480,
-                 520, 539, 586, 588, 589]
-GOLDEN_RATINGS = [5, 4.5, 4, 3.5, 3, 2.5, 2, 1.5, 1, 0.5, 0, 3.5, 5, 4, 5, 2.5, 5, 3.5, 5, 1.5]
+# Made-up rows of one user, one for each half star, in order, and a second 5.
+RATINGS = [0, 0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5, 5]
 
 
-def _golden(spark):
-    return spark.createDataFrame(
-        [(i, 1, m, float(r)) for i, (m, r) in enumerate(zip(GOLDEN_MOVIES, GOLDEN_RATINGS))],
-        fr.ROW_SCHEMA)
+def _small(spark):
+    return spark.createDataFrame([(i, 7, 9000 + i, float(r)) for i, r in enumerate(RATINGS)], fr.ROW_SCHEMA)
 
 
 def _frags(spark, path):
     return [r.fragment for r in fr.read_layout(spark, path).orderBy("line_id").collect()]
 
 
-def test_golden_layouts_and_queries(spark, out_dir):
-    rows = _golden(spark)
+def test_small_layouts_and_queries(spark, out_dir):
+    rows = _small(spark)
     rpath, bpath, mpath = (f"{out_dir}/range", f"{out_dir}/block", f"{out_dir}/rr")
     fr.write_range_layout(spark, rows, rpath, 5)
     numbered = fr.positioned(rows)
     fr.write_positional_layout(spark, numbered.rows, numbered.total, bpath, "block", 5)
     fr.write_positional_layout(spark, numbered.rows, numbered.total, mpath, "roundrobin", 5)
-    assert _frags(spark, rpath) == [4, 4, 3, 3, 2, 2, 1, 1, 0, 0, 0, 3, 4, 3, 4, 2, 4, 3, 4, 1]
-    assert _frags(spark, bpath) == [0, 0, 0, 0, 1, 1, 1, 1, 2, 2, 2, 2, 3, 3, 3, 3, 4, 4, 4, 4]
-    assert _frags(spark, mpath) == [i % 5 for i in range(20)]
+    in_range, in_block = [0, 0, 0, 1, 1, 2, 2, 3, 3, 4, 4, 4], [0, 0, 0, 1, 1, 2, 2, 2, 3, 3, 4, 4]
+    assert _frags(spark, rpath) == in_range
+    assert _frags(spark, bpath) == in_block
+    assert _frags(spark, mpath) == [i % 5 for i in range(12)]
     sizes = [r.rows for r in fr.fragment_sizes(spark, rpath, "range").orderBy("fragment").collect()]
-    assert sizes == [3, 3, 3, 5, 6]
-    ranged = fr.fragment_query(spark, rpath, bpath, 1.5, 3.5).collect()
-    assert len(ranged) == 18
-    point = sorted((r.label, r.movieid) for r in fr.fragment_query(spark, rpath, bpath, 4.5, 4.5)
-                   .collect())
-    assert point == [("rangeratingspart4", 185), ("roundrobinratingspart0", 185)]
-    unpaired = fr.fragment_query(spark, rpath, bpath, 1.5, 3.5, paired=False).collect()
-    assert len(unpaired) == 18
-    assert sorted(r.label for r in unpaired if r.label.startswith("range")) == sorted(
-        ["rangeratingspart1"] * 3 + ["rangeratingspart2"] * 3 + ["rangeratingspart3"] * 3)
+    assert sizes == [3, 2, 2, 2, 3]
+    expected = sorted(label for i, r in enumerate(RATINGS) if 1.5 <= r <= 3.5 for label in (
+        (f"rangeratingspart{in_range[i]}", 9000 + i), (f"roundrobinratingspart{in_block[i]}", 9000 + i)))
+    for paired in (True, False):
+        found = fr.fragment_query(spark, rpath, bpath, 1.5, 3.5, paired=paired).collect()
+        assert sorted((r.label, r.movieid) for r in found) == expected
+    point = sorted((r.label, r.movieid) for r in fr.fragment_query(spark, rpath, bpath, 4.5, 4.5).collect())
+    assert point == [("rangeratingspart4", 9009), ("roundrobinratingspart3", 9009)]
+
+
+def test_a_used_folder_is_refused(spark, out_dir):
+    fr.write_range_layout(spark, _small(spark), f"{out_dir}/range", 5)
+    with pytest.raises(FileExistsError):
+        fr.write_range_layout(spark, _small(spark).limit(2), f"{out_dir}/range", 5)
+    assert fr.read_layout(spark, f"{out_dir}/range").count() == 12
+
+
+def test_audit_reports_planted_faults(spark, out_dir):
+    path, rows = f"{out_dir}/range", _small(spark)
+    expected = fr.range_assign(rows, band_bounds(5))
+    stray = spark.createDataFrame([(99, 7, 1, 1.0)], fr.ROW_SCHEMA)
+    stored = (expected.where("line_id > 0").unionByName(fr.range_assign(stray, band_bounds(5)))
+              .withColumn("fragment", F.when(F.col("line_id") == 5, 0).otherwise(F.col("fragment"))))
+    fr.create_layout(spark, path, fr.Manifest("range", 5, fr.RANGE_PREFIX, band_bounds(5), 0, 5))
+    fr.write_routed(stored, path, 0)
+    row = fr.audit(spark, path, "range", expected).first()
+    assert (row.missing, row.extra, row.misrouted) == (1, 1, 1)
+
+
+def test_query_run_leaves_no_base_rows(spark, small_dir, out_dir):
+    plans.fragment_queries_run(spark, small_dir, out_dir).collect()
+    assert not (pathlib.Path(out_dir) / "_positions").exists()
 
 
 def test_appends_route_and_continue_the_turn(spark, out_dir):
@@ -149,7 +170,7 @@ def test_positions_across_many_buckets_match_a_global_numbering(spark):
 
 
 def test_plan_prunes_range_fragments(spark, out_dir):
-    rows = _golden(spark)
+    rows = _small(spark)
     fr.write_range_layout(spark, rows, f"{out_dir}/range", 5)
     numbered = fr.positioned(rows)
     fr.write_positional_layout(spark, numbered.rows, numbered.total, f"{out_dir}/block", "block", 5)

@@ -97,3 +97,26 @@ def test_hot_cells_plan_has_no_python_or_cartesian(spark, sf_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_large_counts_do_not_overflow(spark):
+    grid = Grid()
+    cells = spark.createDataFrame([(-7400, 4070, 3, 4_000_000_000), (-7399, 4070, 3, 1)], "x int, y int, z int, n bigint")
+    assert hs.grid_moments(cells, grid).first().stddev > 1e7
+    assert hs.gi_star_scores(cells, grid).where("gi_star > 0").count() == 2
+
+
+def test_far_off_points_and_leap_seconds(spark):
+    # Made-up trips: one far outside any int cell, one in second 60.
+    trips = spark.createDataFrame(
+        [(1, "2011-05-02 10:00:00", "(99999999999,40.75)"), (2, "2011-05-02 23:59:60", "(-73.99,40.75)"),
+         (3, "2011-05-02 23:59:59", "(-73.99,40.75)")], "trip_id bigint, pickup_time string, pickup_point string")
+    pickups = plans.parse_trip_rows(trips)
+    assert [(r.z, r.n) for r in hs.cell_counts(pickups, Grid()).collect()] == [(2, 1)]
+    assert {r.trip_id: r.x for r in hs.trip_cells(pickups).collect()} == {1: None, 3: -7399}
+    assert [r.trip_id for r in plans.trip_reject_rows(trips).collect()] == [2]
+
+
+def test_rejected_trips_are_quarantined(spark, small_dir, out_dir):
+    plans.parse_trips(spark, small_dir, out_dir)
+    assert spark.read.parquet(f"{out_dir}/_quarantine").count() == plans.trip_rejects(spark, small_dir).count()

@@ -39,16 +39,16 @@ def test_header_and_malformed_lines(spark, out_dir):
 
 def test_rating_file_lines_keep_their_order(spark, out_dir):
     # Made-up feed lines, including a CRLF line, a three-field line and a word rating.
-    lines = ["1::122::5::838985046\r", "1::185::4.5::838983525", "bad line",
-             "1::231::four::838983392", "1::292::3.5::838983421\r", "1::316::3", ""]
+    lines = ["70001::90011::5::1100000001\r", "70001::90012::4.5::1100000002", "bad line",
+             "70001::90013::good::1100000003", "70002::90014::3.5::1100000004\r", "70002::90015::3", ""]
     path = os.path.join(out_dir, "feed.txt")
     with open(path, "w", newline="") as fh:
         fh.write("\n".join(lines))
     read = files.read_lines(spark, path)
     got = [r.line for r in read.orderBy("line_id").collect()]
-    assert got == [ln for ln in lines if ln != ""] or got == lines
+    assert got == lines[:len(got)] and len(got) >= 6  # a last empty line may be left out
     loaded = rating_feed.load_rating_lines(read).orderBy("line_id").collect()
-    assert [(r.movieid, r.rating) for r in loaded] == [(122, 5.0), (185, 4.5), (292, 3.5)]
+    assert [(r.movieid, r.rating) for r in loaded] == [(90011, 5.0), (90012, 4.5), (90014, 3.5)]
 
 
 def test_trip_and_zone_text_sources(spark, out_dir):
@@ -93,9 +93,18 @@ def test_runner_writes_each_task_and_fails_late(spark, sf_dir, out_dir):
 def test_load_ratings_from_a_feed_file(spark, out_dir):
     path = os.path.join(out_dir, "feed.txt")
     with open(path, "w", newline="") as fh:
-        fh.write("1::122::5::838985046\r\n1::185::4.5::838983525\r\nnot a rating line")
+        fh.write("70001::90011::5::1100000001\r\n70001::90012::4.5::1100000002\r\nnot a rating line")
     rows = files.load_ratings(spark, path).orderBy("line_id").collect()
-    assert [(r.line_id, r.movieid, r.rating) for r in rows] == [(0, 122, 5.0), (1, 185, 4.5)]
+    assert [(r.line_id, r.movieid, r.rating) for r in rows] == [(0, 90011, 5.0), (1, 90012, 4.5)]
+
+
+def test_hotspot_entry_runs_in_a_folder_named_like_a_task(spark, small_dir, out_dir):
+    data = os.path.join(out_dir, "my-analysis")
+    os.mkdir(data)
+    for name in ("trips", "zones"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
+    rows = hotspot_jobs.hotspot_entry(spark, data, os.path.join(out_dir, "out")).collect()
+    assert [r.task_name for r in rows] == ["hotzoneanalysis", "hotcellanalysis"]
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
