@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pathlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,5 +177,4 @@ def test_plan_prunes_range_fragments(spark, out_dir):
     fr.write_positional_layout(spark, numbered.rows, numbered.total, f"{out_dir}/block", "block", 5)
     df = fr.fragment_query(spark, f"{out_dir}/range", f"{out_dir}/block", 4.5, 4.5)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(fragment" in plan or "fragment IN (4)" in plan \
-        or "(fragment#" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*fragment#\d+ (= 4|IN \(4\))", plan)
