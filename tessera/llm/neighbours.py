@@ -42,10 +42,10 @@ def in_order(rows: DataFrame, key: str) -> tuple[DataFrame, Window]:
     """
     buckets = stored(rows.groupBy(_bucket(F.col(key)).alias("key")).agg(F.min(key).alias("head")), "neighbours")
     after = following(buckets.select("key"), 1)
-    least = buckets.agg(F.min("key").alias("next"))
+    least = buckets.agg(F.min("key")).first()[0]
     hosts = (after.where("next is not null").select("next", F.col("key").alias("host"), F.lit(1).alias("guest"))
-             .unionByName(after.where("next is null").select("key").crossJoin(least)  # one row each
-                          .select("next", F.col("key").alias("host"), F.lit(2).alias("guest"))))
+             .unionByName(after.where("next is null").select(
+                 F.lit(least).cast("bigint").alias("next"), F.col("key").alias("host"), F.lit(2).alias("guest"))))
     guests = stored(buckets.join(hosts, F.col("next") == buckets.key)
                     .groupBy("head").agg(F.collect_list(F.struct("host", "guest")).alias("hosts")), "neighbours")
     home = F.struct(_bucket(F.col(key)).alias("host"), F.lit(0).alias("guest"))
