@@ -21,11 +21,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.store import stored
 from tessera.llm.suffix_array import seen_before
+from tessera.llm.words import let
 
 PIECE = 16
 BATCH_BYTES = 1 << 20
@@ -110,16 +111,11 @@ def _stretch_batch(rows: list[tuple]) -> pa.RecordBatch:
                                       names=list(STRETCH_TYPES))
 
 
-def _cut_stretches(length: int):
-    """Turn texts with their shared anchors into the stretches around these."""
-    def run(batches):
-        for batch in batches:
-            for k in range(batch.num_rows):
-                id_, print_, text, places = (column[k].as_py() for column in batch.columns)
-                raw = text.encode("utf-8", "replace")
-                yield _stretch_batch([(id_, print_, p["start"], p["n"], p["anchor"], p["parts"],
-                                       raw[p["start"]:p["start"] + p["n"] + length - 1]) for p in places])
-    return run
+def _with_bytes(text: Column, places: Column, length: int) -> Column:
+    """The places with the stretch of UTF-8 text around each."""
+    return let(text.cast("binary"), lambda raw: F.transform(places, lambda p: F.struct(
+        p["start"].alias("start"), p["n"].alias("n"), p["anchor"].alias("anchor"), p["parts"].alias("parts"),
+        F.substring(raw, p["start"].cast("int") + 1, p["n"] + (length - 1)).alias("bytes"))))
 
 
 def _shards(batches):
@@ -258,8 +254,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
               .select("anchor", F.ceil(F.col("places") / PLACES_PER_SHARD).cast("int").alias("parts")))
     places = (found.join(shared, "anchor").join(copies, ["id", "print"], "left_anti")
               .groupBy("id", "print").agg(F.collect_list(F.struct("start", "n", "anchor", "parts")).alias("places")))
-    stretches = (texts.join(places, ["id", "print"]).select("id", "print", "text", "places")
-                 .mapInArrow(_cut_stretches(length), STRETCH))
+    stretches = (texts.join(places, ["id", "print"])
+                 .select("id", "print", F.inline(_with_bytes(F.col("text"), F.col("places"), length))))
     by_place = ["anchor", "id", "print", "start"]
     seen = stored(stretches.repartition("anchor", F.pmod(F.xxhash64("id", "start"), F.col("parts")))
                   .sortWithinPartitions(*by_place).mapInArrow(_find_repeats(length, False), STRETCH), "passages-seen")
