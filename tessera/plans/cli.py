@@ -12,7 +12,8 @@ to the next such argument are its parameters:
 Task ``i`` writes headerless CSV to ``OUTPUT_PATH + str(i)``, overwriting. Tasks
 run in order; an unknown name or a wrong parameter count fails that task when it
 is reached, after earlier tasks have been written. Sources ending in ``.parquet``
-are stored tables; others are delimited text (';' trips, one rectangle per line).
+are stored tables, of typed trips or of their text lines (a ``line`` column); others are
+delimited text (';' trips, one rectangle per line).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tessera.plans.hotspots import run_hot_cell_analysis
 from tessera.plans.zones import run_hot_zone_analysis
 from tessera.sources.files import load_trips, load_zones
 from tessera.sources.tables import spread_rows
+from tessera.sources.trips import trips_from_lines
 
 
 @dataclass
@@ -57,7 +59,8 @@ def parse_tasks(args: list[str]) -> tuple[str, list[Task]]:
 
 def _read_trips(spark: SparkSession, source: str) -> DataFrame:
     if source.endswith(".parquet"):
-        return spread_rows(spark.read.parquet(source))
+        stored = spark.read.parquet(source)
+        return spread_rows(trips_from_lines(stored) if "line" in stored.columns else stored)
     return load_trips(spark, source)
 
 

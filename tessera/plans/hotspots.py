@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cells import Grid
 from tessera.operators import hotspots as hs
+from tessera.operators import trends
 from tessera.session import join_path, new_run_dir
 from tessera.sources.sinks import write_ranked_csv
 from tessera.sources.tables import read_table
@@ -70,6 +71,11 @@ def monthly_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return hs.monthly_hot_cells(_pickups(spark, data_dir), GRID)
 
 
+def emerging_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot days of every location with pickups, and whether it heats up or cools down."""
+    return trends.emerging_hot_spots(hs.cell_counts(_pickups(spark, data_dir), GRID), GRID)
+
+
 def run_hot_cell_analysis(spark: SparkSession, trips: DataFrame, out_path: str,
                           k: int = hs.TOP_CELLS) -> DataFrame:
     """Score the cells of raw ``trips``, write the top ``k`` as headerless CSV

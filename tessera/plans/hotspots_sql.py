@@ -161,3 +161,35 @@ SELECT month, CAST(rank AS INTEGER) AS rank, x, y, z FROM (
          x, y, z FROM scored
 ) WHERE rank <= 50
 """
+
+EMERGING_HOT_SPOTS_SQL = f"""
+WITH {PARSED_TRIPS}, {CELLS},
+days AS (
+  SELECT x, y, CAST(d.day AS INTEGER) AS z FROM (SELECT DISTINCT x, y FROM cells), range(1, 32) d(day)
+),
+sums AS (
+  SELECT a.x, a.y, a.z, COALESCE(SUM(b.n), 0) AS local_sum,
+         (least(a.x + 1, -7370) - greatest(a.x - 1, -7450) + 1)
+         * (least(a.y + 1, 4090) - greatest(a.y - 1, 4050) + 1)
+         * (least(a.z + 1, 31) - greatest(a.z - 1, 1) + 1) AS weight
+  FROM days a LEFT JOIN cells b ON abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1
+  GROUP BY a.x, a.y, a.z
+),
+scored AS (
+  SELECT x, y, z, CASE WHEN s > 0 THEN (local_sum - mean * weight)
+         / (s * sqrt(weight * (102951 - weight) / 102950.0)) ELSE 0 END AS g
+  FROM sums, moments
+),
+trends AS (
+  SELECT a.x, a.y, SUM(CASE WHEN a.z < b.z THEN sign(b.g - a.g) ELSE 0 END) AS trend
+  FROM scored a JOIN scored b ON a.x = b.x AND a.y = b.y GROUP BY a.x, a.y
+),
+ties AS (
+  SELECT x, y, SUM(hot) AS hot_days, SUM(t * (t - 1) * (2 * t + 5)) AS tied
+  FROM (SELECT x, y, g, COUNT(*) AS t, COUNT(*) FILTER (g > 1.96) AS hot FROM scored GROUP BY x, y, g)
+  GROUP BY x, y
+)
+SELECT x, y, CAST(hot_days AS INTEGER) AS hot_days, CAST(trend AS INTEGER) AS trend,
+       CASE WHEN trend = 0 THEN 0 ELSE (trend - sign(trend)) / sqrt((62310 - tied) / 18.0) END AS trend_z
+FROM trends JOIN ties USING (x, y)
+"""

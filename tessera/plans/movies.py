@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import integrity as ig
 from tessera.operators import ratings as rt
-from tessera.session import join_path, new_run_dir
+from tessera.operators import tagging
+from tessera.session import join_path, new_run_dir, reusable
+from tessera.sources.movie_text import parse_movie_lines
 from tessera.sources.sinks import materialize
 from tessera.sources.tables import MOVIE_TABLES, movie_tables, read_table
 
@@ -83,6 +85,11 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.latest_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def movie_tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five tags most characteristic of every tagged movie."""
+    return tagging.movie_tag_profiles(*_t(spark, data_dir, "tags", "taginfo"))
+
+
 STORED_QUERIES = {
     "query1": genre_movie_counts,
     "query2": genre_avg_ratings,
@@ -156,3 +163,29 @@ def movie_tables_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load the seven movie tables, writing only those without violations."""
     out = out_dir or new_run_dir(spark, "movie-load")
     return load_movie_tables(spark, movie_tables(spark, data_dir), out)
+
+
+def load_movie_text(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load the movie tables from text ``lines`` (``source, line``), where source names the table.
+
+    A table is written to ``<out_dir>/<table>`` only if all its lines are good and no row
+    breaks a constraint; the constraints see the good lines of all tables. Returns
+    ``table_name, lines_read, bad_lines, violations, loaded``.
+    """
+    parsed = {name: reusable(parse_movie_lines(lines.where(F.col("source") == name), name)) for name in MOVIE_TABLES}
+    tables = {name: df.where("good").drop("good") for name, df in parsed.items()}
+    rows = []
+    for name in MOVIE_TABLES:
+        read = parsed[name].agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("good")).alias("bad")).first()
+        violations = ig.flag_violating_rows(tables, name).where("_bad").count()
+        loaded = read.bad == 0 and violations == 0
+        if loaded:
+            materialize(tables[name], join_path(out_dir, name))
+        rows.append((name, read.lines, read.bad, violations, loaded))
+    return spark.createDataFrame(
+        rows, "table_name string, lines_read bigint, bad_lines bigint, violations bigint, loaded boolean")
+
+
+def movie_text_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the seven movie tables from their text lines, writing only the sound ones."""
+    return load_movie_text(spark, read_table(spark, data_dir, "movie_lines"), out_dir or new_run_dir(spark, "movie-text"))

@@ -173,3 +173,19 @@ UNION ALL SELECT 'ratings', n, bad, bad = 0 FROM ratings_bad
 UNION ALL SELECT 'tags', n, bad, bad = 0 FROM tags_bad
 UNION ALL SELECT 'hasagenre', n, bad, bad = 0 FROM hasagenre_bad
 """
+
+MOVIE_TAG_PROFILES_SQL = """
+WITH texts AS (
+  SELECT DISTINCT tagid, lower(trim(content, ' ')) AS tag FROM taginfo WHERE trim(content, ' ') <> ''
+),
+given AS (
+  SELECT movieid, tag, COUNT(DISTINCT userid) AS users FROM tags JOIN texts USING (tagid) GROUP BY ALL
+),
+scored AS (
+  SELECT *, round(users * ln((SELECT COUNT(DISTINCT movieid) FROM given) / COUNT(*) OVER (PARTITION BY tag)), 9) AS score
+  FROM given
+)
+SELECT movieid, CAST(row_number() OVER (PARTITION BY movieid ORDER BY score DESC, tag) AS INTEGER) AS rank,
+       tag, users, score
+FROM scored QUALIFY rank <= 5
+"""

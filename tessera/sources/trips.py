@@ -21,6 +21,16 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 POINT_PATTERN = rf"^ *({DECIMAL_BODY}) *, *({DECIMAL_BODY}) *\z"
 
 
+def trips_from_lines(lines: DataFrame) -> DataFrame:
+    """``trip_id, pickup_time, pickup_point`` of ';'-separated text lines (``line_id, line``).
+
+    Fields are not quoted; one carriage return at the end is dropped, and a missing field is null.
+    """
+    fields = F.split(F.regexp_replace("line", r"\r\z", ""), ";", -1)
+    return lines.select(F.col("line_id").alias("trip_id"), F.get(fields, F.lit(1)).alias("pickup_time"),
+                        F.get(fields, F.lit(5)).alias("pickup_point"))
+
+
 def parse_wall_clock(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as ``timestamp_ntz``; null for any other text or an
     impossible date or time (month 13, 30 February, hour 24)."""
