@@ -1,20 +1,16 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text is the weighted set of its five-word shingles, the weight being how often each
-occurs. Every shingle falls into one of ``BINS`` bins by its hash. In each bin one sample
-(shingle, level) is taken: a shingle of weight w draws r and c from Gamma(2, 1) and b from
-[0, 1), sits at level t = floor(ln w / r + b), and the least c / exp(r * (t - b) + r) wins.
-The draws depend on the shingle alone, so two texts agree in a bin with the probability of
-their generalised Jaccard similarity there, and ``likeness`` averages the bins that either
-text fills. One draw a shingle, rather than one a shingle and sample, keeps the work linear
-in the text.
+occurs. A shingle of weight w enters as w members, (shingle, 1) to (shingle, w), so two
+texts share as many members as the lesser weights add up to. Every member falls into one of
+``BINS`` bins by its hash, and the least hash of each bin is its sample. Each sample of two
+texts together is an even draw from all their members, so the rate at which their samples
+agree, over the bins that either fills, is on average their generalised Jaccard similarity,
+however uneven the weights are. One hash a member keeps the work linear in the text.
 """
 
 from __future__ import annotations
 
-import math
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +18,6 @@ from tessera.llm.words import let, words
 
 BINS = 128
 SHINGLE = 5
-GAMMA_BITS = 11
 
 
 def _shingles(tokens: Column, width: int) -> Column:
@@ -33,68 +28,27 @@ def _shingles(tokens: Column, width: int) -> Column:
         F.size(tokens) > 0, F.array(F.xxhash64(tokens))).otherwise(F.array().cast("array<bigint>"))
 
 
-def _weighted(hashes: Column) -> Column:
-    """Distinct hashes with their counts, as (h, w)."""
-    def counted(s: Column) -> Column:
+def _members(hashes: Column) -> Column:
+    """One hash for every occurrence: a first one keeps its own, later ones mix in their number."""
+    def numbered(s: Column) -> Column:
         starts = F.filter(F.transform(s, lambda h, i: F.when((i == 0) | (F.get(s, i - 1) != h), i)),
                           lambda i: i.isNotNull())
-        return let(starts, lambda at: F.transform(at, lambda i, k: F.struct(
-            F.get(s, i).alias("h"), (F.coalesce(F.get(at, k + 1), F.size(s)) - i).cast("double").alias("w"))))
-
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes),
-                  F.transform(hashes, lambda h: F.struct(h.alias("h"), F.lit(1.0).alias("w")))).otherwise(
-        let(F.sort_array(hashes), counted))
-
-
-@cache
-def _gamma_quantiles(size: int = 1 << GAMMA_BITS) -> list[float]:
-    """Middles of ``size`` equally likely ranges of Gamma(2, 1), whose tail is (1 + x) * exp(-x)."""
-    values, x = [], 1e-3
-    for k in range(size):
-        tail = 1 - (k + 0.5) / size
-        for _ in range(60):  # Newton on the logarithm of the tail
-            step = (math.log1p(x) - x - math.log(tail)) * (1 + x) / x
-            x = max(x + step, x / 4)
-            if abs(step) < 1e-12 * x:
-                break
-        values.append(x)
-    return values
-
-
-def _table(values: list[float]) -> Column:
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
-
-
-def _bits(hashed: Column, start: int, count: int) -> Column:
-    return F.shiftrightunsigned(hashed, start).bitwiseAND(F.lit((1 << count) - 1))
-
-
-def _sample(term: Column) -> Column:
-    """One term's sample as a number: bin, then rank (smaller wins), then 16 bits that name it.
-
-    The hash of the term supplies all draws: 7 bits the bin, 11 each r and c, 19 b.
-    """
-    h, w = term["h"], term["w"]
-    r = F.get(_table(_gamma_quantiles()), _bits(h, 46, GAMMA_BITS).cast("int"))
-    log_c = F.get(_table([math.log(x) for x in _gamma_quantiles()]), _bits(h, 35, GAMMA_BITS).cast("int"))
-    b = _bits(h, 16, 19) / float(1 << 19)
-
-    def packed(level: Column | None) -> Column:
-        above = 1 - b if level is None else level + 1 - b
-        name = h if level is None else h + level * 40503
-        return (F.shiftleft(F.shiftrightunsigned(h, 57), 48)
-                + F.shiftleft(((log_c - r * above + 128) * float(1 << 23)).cast("bigint"), 16)
-                + name.bitwiseAND(F.lit(65535)))
+        return let(starts, lambda at: F.flatten(F.transform(at, lambda i, k: F.transform(
+            F.sequence(i, F.coalesce(F.get(at, k + 1), F.size(s)) - 1),
+            lambda j: F.when(j == i, F.get(s, i)).otherwise(F.xxhash64(F.get(s, i), j - i))))))
 
-    return F.when(w == 1.0, packed(None)).otherwise(let(F.floor(F.ln(w) / r + b), packed))
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), hashes).otherwise(
+        let(F.sort_array(hashes), numbered))
 
 
 def signature(text: Column, width: int = SHINGLE) -> Column:
     """The samples of a text as an array of integers, bin * 65536 + name, one for each filled bin."""
-    samples = let(let(words(text), lambda w: _shingles(w, width)), lambda h: F.sort_array(F.transform(_weighted(h), _sample)))
-    first = let(samples, lambda s: F.filter(s, lambda v, i: (i == 0) | (
-        F.shiftright(F.get(s, i - 1), 48) != F.shiftright(v, 48))))
-    return F.transform(first, lambda v: (F.shiftright(v, 48) * 65536 + v.bitwiseAND(F.lit(65535))).cast("int"))
+    members = let(let(words(text), lambda w: _shingles(w, width)), _members)
+    # Seven bits for the bin, then those that rank within it; the last 16 name the member.
+    ranked = F.sort_array(F.transform(members, lambda h: F.shiftrightunsigned(h, 1)))
+    first = let(ranked, lambda s: F.filter(s, lambda v, i: (i == 0) | (
+        F.shiftright(F.get(s, i - 1), 56) != F.shiftright(v, 56))))
+    return F.transform(first, lambda v: (F.shiftright(v, 56) * 65536 + v.bitwiseAND(F.lit(65535))).cast("int"))
 
 
 def signature_text(samples: Column) -> Column:
