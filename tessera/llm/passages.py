@@ -119,10 +119,15 @@ def _with_bytes(text: Column, places: Column, length: int) -> Column:
 
 
 def _shards(batches):
-    """Rows ordered by anchor, as lists of bounded size, and whether the last anchor goes on."""
-    held, size, last = [], 0, None
+    """Rows ordered by anchor, as lists of bounded size, and whether the last anchor goes on.
+
+    A place that comes again, because the table repeats its document, is one place.
+    """
+    held, size, last, place = [], 0, None, None
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if place == (place := (row[4], *row[:3])):
+                continue
             if size >= SHARD_BYTES and (row[4] != last or size >= 2 * SHARD_BYTES):
                 yield held, row[4] == last
                 held, size = [], 0
@@ -253,7 +258,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
               .where("again or least < most")
               .select("anchor", F.ceil(F.col("places") / PLACES_PER_SHARD).cast("int").alias("parts")))
     places = (found.join(shared, "anchor").join(copies, ["id", "print"], "left_anti")
-              .groupBy("id", "print").agg(F.collect_list(F.struct("start", "n", "anchor", "parts")).alias("places")))
+              .groupBy("id", "print").agg(F.collect_set(F.struct("start", "n", "anchor", "parts")).alias("places")))
     stretches = (texts.join(places, ["id", "print"])
                  .select("id", "print", F.inline(_with_bytes(F.col("text"), F.col("places"), length))))
     by_place = ["anchor", "id", "print", "start"]
