@@ -8,8 +8,8 @@ have equal anchors. Neighbouring strings mostly share theirs, so a text has few.
 1. Anchors of all texts are hashed out; those met in one place only are dropped.
 2. The stretches of text around the others are sent to shards by anchor. Each shard builds
    a suffix array and finds, by common prefixes, the strings that came before.
-3. An anchor with very many places is dealt to several shards. What each of them saw first
-   is merged by searching it in the sorted strings of those before.
+3. An anchor with very many places is dealt to several shards. The strings that each of them
+   saw first are dealt anew, by the string itself, and all but the first of equal ones came before.
 4. The places found are joined to the texts, and the covered bytes are cut out.
 
 Later copies of a whole text are recognised by hash and take no part in steps 2 and 3.
@@ -21,7 +21,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.store import stored
@@ -138,9 +138,9 @@ def _shards(batches):
         yield held, False
 
 
-def _find_repeats(length: int, merging: bool):
-    """Report runs of strings that came before, without bytes, and, unless ``merging``, the
-    strings seen first of anchors with several parts, with their bytes.
+def _find_repeats(length: int):
+    """Report runs of strings that came before, without bytes, and the strings seen first of
+    anchors with several parts, with their bytes.
 
     Rows must come ordered by anchor, then by place.
     """
@@ -148,7 +148,7 @@ def _find_repeats(length: int, merging: bool):
         known, known_anchor = np.zeros(0, f"S{length}"), None
         for held, goes_on in _shards(batches):
             unfinished = {known_anchor, held[-1][4] if goes_on else None}
-            rows, copies = _differing(held, unfinished, merging)
+            rows, copies = _differing(held, unfinished)
             yield _stretch_batch(copies)
             if not rows:
                 known_anchor = known_anchor if goes_on and known_anchor == held[-1][4] else None
@@ -173,11 +173,11 @@ def _find_repeats(length: int, merging: bool):
                 known_anchor = rows[-1][4]
             else:
                 known_anchor = None
-            yield _runs(rows, counts, repeated, length, merging)
+            yield _runs(rows, counts, repeated, length)
     return run
 
 
-def _differing(rows: list[tuple], unfinished: set, merging: bool) -> tuple[list[tuple], list[tuple]]:
+def _differing(rows: list[tuple], unfinished: set) -> tuple[list[tuple], list[tuple]]:
     """Rows that need comparison string by string, and reports of those equal to an earlier row.
 
     The strings of one stretch differ, as each has the same anchor at another offset. So an
@@ -189,10 +189,10 @@ def _differing(rows: list[tuple], unfinished: set, merging: bool) -> tuple[list[
             copies.append((*row[:6], None))
     kinds = Counter(anchor for anchor, _ in first)
     return [row for row in first.values()
-            if kinds[row[4]] > 1 or row[4] in unfinished or row[5] > 1 and not merging], copies
+            if kinds[row[4]] > 1 or row[4] in unfinished or row[5] > 1], copies
 
 
-def _runs(rows: list, counts: np.ndarray, repeated: np.ndarray, length: int, merging: bool) -> pa.RecordBatch:
+def _runs(rows: list, counts: np.ndarray, repeated: np.ndarray, length: int) -> pa.RecordBatch:
     """Runs of equal verdict within each stretch."""
     of = np.repeat(np.arange(len(rows)), counts)
     change = np.flatnonzero(np.concatenate([[True], (of[1:] != of[:-1]) | (repeated[1:] != repeated[:-1])]))
@@ -201,7 +201,7 @@ def _runs(rows: list, counts: np.ndarray, repeated: np.ndarray, length: int, mer
     out = []
     for row, again, n, at in zip(of[change].tolist(), repeated[change].tolist(), size.tolist(), offset.tolist()):
         id_, print_, start, _, anchor, parts, text = rows[row]
-        if again or parts > 1 and not merging:
+        if again or parts > 1:
             out.append((id_, print_, start + at, n, anchor, parts, None if again else text[at:at + n + length - 1]))
     return _stretch_batch(out)
 
@@ -214,6 +214,21 @@ def _among(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[at] == wanted
 
 
+def _single_strings(seen: DataFrame, length: int) -> DataFrame:
+    """Every string of the stretches by itself: its place and a hash of 128 bits in two halves."""
+    each = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda k: let(
+        F.substring("bytes", k + 1, F.lit(length)), lambda s: F.struct(
+            (F.col("start") + k).alias("start"), F.xxhash64(s).alias("half"), F.xxhash64(F.lit(1), s).alias("half2"))))
+    return seen.select("id", "print", F.inline(each))
+
+
+def _met_again(strings: DataFrame) -> DataFrame:
+    """The places of all but the first of equal strings; each shard sends a string once at most."""
+    order = Window.partitionBy("half", "half2").orderBy("id", "print", "start")
+    return (strings.withColumn("rank", F.row_number().over(order)).where("rank > 1")
+            .select("id", "print", "start", F.lit(1).alias("n")))
+
+
 def _cut_out(length: int, names: list[str]):
     """Remove the bytes that the spans of each text cover."""
     def run(batches):
@@ -263,10 +278,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                  .select("id", "print", F.inline(_with_bytes(F.col("text"), F.col("places"), length))))
     by_place = ["anchor", "id", "print", "start"]
     seen = stored(stretches.repartition("anchor", F.pmod(F.xxhash64("id", "start"), F.col("parts")))
-                  .sortWithinPartitions(*by_place).mapInArrow(_find_repeats(length, False), STRETCH), "passages-seen")
-    merged = (seen.where("bytes is not null").repartition("anchor").sortWithinPartitions(*by_place)
-              .mapInArrow(_find_repeats(length, True), STRETCH))
-    spans = (seen.where("bytes is null").unionByName(merged).select("id", "print", "start", "n")
+                  .sortWithinPartitions(*by_place).mapInArrow(_find_repeats(length), STRETCH), "passages-seen")
+    merged = _met_again(_single_strings(seen.where("bytes is not null"), length))
+    spans = (seen.where("bytes is null").select("id", "print", "start", "n").unionByName(merged)
              .unionByName(copies.select("id", "print", F.lit(0).cast("bigint").alias("start"), F.col("n").cast("int")))
              .groupBy("id", "print").agg(F.collect_set(F.struct("start", "n")).alias("spans")))
     return (texts.join(spans, ["id", "print"], "left").select("doc_id", "text", "spans")
