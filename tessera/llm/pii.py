@@ -9,6 +9,10 @@ alone, so equal values stay equal, and different ones different, across all docu
 
 An e-mail address has no fixed range to permute; it becomes a keyed hash at example.invalid.
 
+Other numbers may stand next to a card, such as its expiry date or security code, and only
+the check digit tells where the card ends. So cards are looked for first, at every place and
+in every usual grouping, and the valid ones are then matched as they are written.
+
 Everything is column expressions: a text is split at the matches and joined again.
 """
 
@@ -17,19 +21,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.words import let
+
 ROUNDS = 8
 DAYS, DAY_PARTS = 73_049, (17, 4_297)  # 1900-01-01 to 2099-12-31, and its factors
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}+"
-CARD = r"(?<![\w.-])[1-9](?:[ -]?\d){12,18}(?![\w-])"
+CARD = r"(?<![\w.-])[1-9](?:[ -]?\d){12,18}(?![\w-])"  # in any grouping, as long as it goes
+GROUPINGS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (6, 13), (8, 8), (4, 4, 5), (4, 3, 3, 3))
+CARD_SHAPES = [r"\d{13,19}", *["[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in GROUPINGS]]
 PHONE = r"(?<![\w.-])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?![\w-])"
 SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)"
 ISO_DATE = r"(?<![\w.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])"
 SLASH_DATE = r"(?<![\w./-])[01]?\d/[0-3]?\d/(?:19|20)\d\d(?![\w/-])"
 KINDS = {"email": EMAIL, "date": ISO_DATE, "us_date": SLASH_DATE, "ssn": SOCIAL, "ip": ADDRESS,
-         "phone": PHONE, "card": CARD}
-ANY = "|".join(KINDS.values())
+         "phone": PHONE}
+OTHERS = "|".join(KINDS.values())
 
 
 def permute(value: Column, left: int, right: int, key: str, domain: str) -> Column:
@@ -129,13 +137,32 @@ def _email(match: Column, key: str) -> Column:
 def pseudonym(match: Column, key: str) -> Column:
     """The pseudonym of one match; null if it fails validation."""
     makers = {"email": _email, "date": lambda m, k: _date(m, k, "yyyy-MM-dd"),
-              "us_date": lambda m, k: _date(m, k, "M/d/yyyy"), "ssn": _social, "ip": _address, "phone": _phone,
-              "card": _card}
+              "us_date": lambda m, k: _date(m, k, "M/d/yyyy"), "ssn": _social, "ip": _address, "phone": _phone}
     out = None
     for kind, pattern in KINDS.items():
         applies, made = match.rlike(f"^(?:{pattern})$"), makers[kind](match, key)
         out = F.when(applies, made) if out is None else out.when(applies, made)
-    return out
+    return out.otherwise(_card(match, key))
+
+
+def _all(text: Column, pattern: Column | str, group: int = 0) -> Column:
+    found = F.regexp_extract_all(text, F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(group))
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
+def valid_cards(text: Column) -> Column:
+    """The different card numbers of a text as written, those to be preferred first.
+
+    Usual shapes are tried from every place, also where they overlap. Digits in any other
+    grouping count as one number, unless a card of usual shape is among them.
+    """
+    def valid(found: Column) -> Column:
+        return F.array_distinct(F.filter(found, lambda m: luhn_valid(_digits(m))))
+
+    usual = F.flatten(F.array(*[valid(_all(text, rf"(?<![\w.-])(?=({shape})(?![\w-]))", 1)) for shape in CARD_SHAPES]))
+    longest = valid(F.filter(_all(text, f"{OTHERS}|{CARD}"), lambda m: m.rlike(f"^(?:{CARD})$")))
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), let(usual, lambda cards: F.concat(cards, F.filter(
+        longest, lambda m: ~F.exists(cards, lambda card: F.contains(m, card)))))).otherwise(F.array().cast("array<string>"))
 
 
 def mask_personal_data(docs: DataFrame, key: str = "tessera") -> DataFrame:
@@ -145,12 +172,14 @@ def mask_personal_data(docs: DataFrame, key: str = "tessera") -> DataFrame:
     but fail validation stay. All other columns pass through, so do repeated rows; an existing
     n_masked is replaced. Set ``key`` to a secret of your own.
     """
-    found = F.coalesce(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
+    pattern = F.when(F.size("_cards") == 0, OTHERS).otherwise(F.concat(
+        F.lit(OTHERS + r"|(?<![\w.-])(?:"), F.array_join("_cards", "|"), F.lit(r")(?![\w-])")))
     made = F.transform("_found", lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new")))
-    between = F.split("text", ANY, -1)
+    between = F.split("text", F.col("_pattern"), -1)
     joined = F.array_join(F.zip_with(between, "_made", lambda gap, m: F.concat(
         gap, F.coalesce(m["new"], m["old"], F.lit("")))), "")
-    return (docs.withColumn("_found", found).withColumn("_made", made)
+    return (docs.withColumn("_cards", valid_cards(F.col("text"))).withColumn("_pattern", pattern)
+            .withColumn("_found", _all(F.col("text"), F.col("_pattern"))).withColumn("_made", made)
             .withColumn("n_masked", F.size(F.filter("_made", lambda m: m["new"].isNotNull())).cast("bigint"))
             .withColumn("text", F.when(F.col("n_masked") > 0, joined).otherwise(F.col("text")))
-            .drop("_found", "_made"))
+            .drop("_cards", "_pattern", "_found", "_made"))
