@@ -26,7 +26,7 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+ENCODED = re.compile(r"[A-Za-z0-9+/_-]{10,}")  # in shorter runs, ordinary capitals can pass the tests
 ALPHABETS = {"hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
              "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"}
 # Relative frequencies of the letters a to z in English text, in percent.
@@ -36,14 +36,10 @@ SAME_CLASS = 0.9  # share of characters in ordinary text that follow one of thei
 LEAST_P = 1e-4
 
 
-def encoding(run: str) -> str | None:
-    """The narrowest encoding of a run; None if it uses letters or digits alone."""
-    if run.isalpha() or not any(map(str.isalpha, run)):
-        return None
-    if not any(map(str.isdigit, run)):
-        return None
+def encoding(run: str) -> str:
+    """The narrowest encoding of a run of encoding characters."""
     used = set(run.replace("-", "+").replace("_", "/"))
-    return next((name for name, letters in ALPHABETS.items() if used <= set(letters)), None)
+    return next(name for name, letters in ALPHABETS.items() if used <= set(letters))
 
 
 def _normal_p(z: float) -> float:
@@ -88,9 +84,9 @@ def random_runs(text: str, rate: float = 0.001) -> list[tuple[int, int]]:
     """Places of runs that pass the tests at a false-discovery ``rate`` within the text."""
     scored = []
     for m in ENCODED.finditer(text):
-        if name := encoding(m[0]):
-            fits = min(randomness(m[0], ALPHABETS[name])) >= LEAST_P
-            scored.append((text_ratio(m[0], ALPHABETS[name]) if fits else -math.inf, m.start(), m.end()))
+        alphabet = ALPHABETS[encoding(m[0])]
+        fits = min(randomness(m[0], alphabet)) >= LEAST_P
+        scored.append((text_ratio(m[0], alphabet) if fits else -math.inf, m.start(), m.end()))
     scored.sort(reverse=True)
     best = max((k for k, s in enumerate(scored, 1) if s[0] >= math.log(len(scored) / (k * rate))), default=0)
     return [(start, end) for _, start, end in scored[:best]]
