@@ -43,13 +43,19 @@ def plain_words(text: str | None) -> list[str]:
 
 @dataclass
 class Scorer:
-    """A trained network and a logistic rule over what a document's windows show."""
+    """A trained network and a logistic rule over what a document's windows show.
+
+    ``constant`` is the score of every text if the labels did not show both classes.
+    """
 
     network: Network
     weights: np.ndarray
+    constant: float | None = None
 
     def probability(self, logits: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Scores of texts from the logits of all their windows; ``first``: each text's first."""
+        if self.constant is not None:
+            return np.full(len(first), self.constant)
         return _sigmoid(evidence(logits, first) @ self.weights)
 
 
@@ -80,7 +86,10 @@ def fit_rule(seen: np.ndarray, toxic: np.ndarray, clean_weight: float = 2.0, rid
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 1, batch: int = 256) -> Scorer:
-    """Fit a scorer to texts and their labels (0 or 1)."""
+    """Fit a scorer to texts and their labels (0 or 1).
+
+    With labels of one class only, every text gets that class as its score; without any, 0.
+    """
     split = [plain_words(t) for t in texts]
     split, toxic = [w for w in split if w], toxic[[bool(w) for w in split]]
     common = Counter(w for words in split for w in set(words))
@@ -89,13 +98,15 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 1, batch: int = 256)
     words = list(dict.fromkeys(w for s in split for w in s))
     number = {w: i for i, w in enumerate(words, 1)}
     if not words or len(set(toxic.tolist())) < 2:
-        return Scorer(network, np.zeros(4))
+        return Scorer(network, np.zeros(4), float(toxic[0]) if len(toxic) else 0.0)
     flat = np.array([0, *(number[w] for s in split for w in s)])
     places, first = windows(np.array([len(s) for s in split]))
     places = flat[places]
     owner = np.searchsorted(first, np.arange(len(places)), side="right") - 1
     bad = toxic[owner] == 1
     apart = np.arange(len(toxic)) % 4 == 3  # texts that only the rule learns from
+    if len(set(toxic[~apart].tolist())) < 2:
+        apart[:] = False
 
     def worst() -> np.ndarray:
         vectors = network.inputs(words)
