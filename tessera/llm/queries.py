@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, fingerprints, mixing, neighbours, passages, pii, quality, secret_scan, simhash,
-                         token_count, toxicity)
+from tessera.llm import (bpe, fingerprints, hidden_markov, mixing, neighbours, passages, pii, quality, secret_scan,
+                         simhash, token_alignment, token_count, toxicity)
 from tessera.sources.tables import read_table
 
 
@@ -110,3 +110,15 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept."""
     return quality.clean_lines(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned without the seventh held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return hidden_markov.score_texts(read_table(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document, and how common their pairings are."""
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"))
