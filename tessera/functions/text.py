@@ -48,7 +48,8 @@ def computed_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) ->
     Catalyst copies a projected expression into every later filter that uses it, so
     one regular-expression parse can otherwise run many times per row. The values
     are passed through a one-row generator (``inline``), whose output later
-    filters and projections read as plain columns.
+    filters and projections read as plain columns. Kept columns go around it, so that
+    unused ones aren't read and filters on them reach the scan.
     """
-    packed = F.struct(*[F.col(c) for c in keep], *[e.alias(n) for n, e in columns.items()])
-    return df.select(F.inline(F.array(packed)))
+    packed = F.struct(*[e.alias(n) for n, e in columns.items()])
+    return df.select(*keep, F.inline(F.array(packed)))

@@ -133,7 +133,7 @@ def range_assign(rows: DataFrame, bounds: list[float]) -> DataFrame:
 
 def positioned(rows: DataFrame, order_col: str = "line_id"):
     """Rows numbered 0, 1, 2 ... by ``order_col`` (unique), and their count."""
-    return with_positions(rows, [F.col(order_col)], F.col(order_col))
+    return with_positions(rows, [order_col])
 
 
 def block_assign(numbered: DataFrame, total: int, n: int) -> DataFrame:

@@ -1,29 +1,23 @@
 """Row positions and contiguous slices without a single-partition window.
 
-A global ``row_number() over (order by k)`` moves every row through one task. Here
-rows are first cut into buckets by fixed cut points on a key that follows the
-sort order (approximate quantiles, taken once and then used as literals, so every
-later evaluation sees the same buckets). Each bucket's size is counted, the
-running offsets of that small table are broadcast, and ``row_number`` runs within
-each bucket only. The numbering is exact whatever the cut points are; the cut
-points only decide how evenly the work is spread.
+A global ``row_number() over (order by k)`` moves every row through one task. Here the
+rows are range-partitioned by the sort order, sorted within each partition, and written
+once with their place: the partition and the row within it. Counting the rows of each
+partition gives where it starts, and start plus place is the position. Each row is
+shuffled once, and no task or driver list holds more than one number per partition.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket: the unit of work for one row_number task.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Offsets tables up to this many buckets are broadcast.
-MAX_BROADCAST_BUCKETS = 1_000_000
-# Quantiles computed together with the row count; more buckets need a second pass.
-QUANTILE_GRID = 1024
+from tessera.session import written_once
+
+# ``monotonically_increasing_id`` has the row within its partition in the lower 33 bits.
+ROW_BITS = 33
 
 
 @dataclass
@@ -38,92 +32,32 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _cut_points(keyed: DataFrame, rows_per_bucket: int) -> tuple[list[float], int]:
-    """Bucket cut points on ``_bkey`` and the row count.
-
-    One aggregate returns the count and a fixed grid of approximate quantiles; the
-    cut points are picked from that grid. Only when more buckets are needed than
-    the grid holds does a second pass ask for exactly as many quantiles.
-    """
-    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
-    stats = keyed.agg(F.count(F.lit(1)).alias("n"),
-                      F.percentile_approx("_bkey", grid, 10 * QUANTILE_GRID).alias("q")).first()
-    total = int(stats.n)
-    buckets = max(1, math.ceil(total / rows_per_bucket))
-    if buckets == 1:
-        return [], total
-    if buckets <= QUANTILE_GRID:
-        cuts = [stats.q[round(i * QUANTILE_GRID / buckets) - 1] for i in range(1, buckets)]
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = keyed.approxQuantile("_bkey", probs, 1.0 / (4 * buckets))
-    return sorted({c for c in cuts if math.isfinite(c)}), total
-
-
-def _bucketed(df: DataFrame, bucket_key, rows_per_bucket: int):
-    keyed = df.withColumn(
-        "_bkey", F.coalesce(_as_col(bucket_key).cast("double"), F.lit(float("-inf"))))
-    inner, total = _cut_points(keyed, rows_per_bucket)
-    if not inner:
-        return keyed.withColumn("_bucket", F.lit(0.0)), total, 1
-    splits = [float("-inf")] + inner + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket",
-                            handleInvalid="keep")
-    return bucketizer.transform(keyed), total, len(splits)
-
-
-def _with_offsets(bucketed: DataFrame, offsets: DataFrame, nb: int) -> DataFrame:
-    """Attach each bucket's offset. One bucket starts at 0 and needs no join."""
-    if nb <= 1:
-        return bucketed.withColumn("_offset", F.lit(0).cast("bigint"))
-    if nb <= MAX_BROADCAST_BUCKETS:
-        offsets = F.broadcast(offsets)
-    return bucketed.join(offsets.select("_bucket", "_offset"), "_bucket")
-
-
-def _offsets(bucketed: DataFrame) -> DataFrame:
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select("_bucket", "_size",
-                        F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
-
-
-def with_positions(df: DataFrame, order_by: list, bucket_key,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+def with_positions(df: DataFrame, order_by: list, partitions: int | None = None,
                    position_col: str = "position") -> Positioned:
     """Number rows 0, 1, 2 ... in the order ``order_by``.
 
-    ``bucket_key`` must never decrease along that order (usually its first column,
-    negated for a descending sort); nulls in it are placed first. Ties in
-    ``order_by`` are numbered in an unspecified order, so give a unique order.
+    Ties in ``order_by`` are numbered in an unspecified order, so give a unique order.
+    ``partitions`` defaults to the session's number of shuffle partitions.
     """
-    bucketed, total, nb = _bucketed(df, bucket_key, rows_per_bucket)
     order = [_as_col(c) for c in order_by]
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    rows = (_with_offsets(bucketed, _offsets(bucketed), nb)
-            .withColumn(position_col,
-                        (F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
-            .drop("_bucket", "_bkey", "_offset"))
-    return Positioned(rows, total)
-
-
-def slice_rows(df: DataFrame, order_by: list, bucket_key, offset: int, count: int,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order)
+    placed = written_once(ranged.sortWithinPartitions(*order)
+                          .withColumn("_place", F.monotonically_increasing_id()), "positions")
+    part = F.shiftright("_place", ROW_BITS)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per shuffle partition.
+    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    rows = (placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
+            .withColumn(position_col, F.col("_start") + F.col("_place").bitwiseAND((1 << ROW_BITS) - 1))
+            .drop("_part", "_place", "_start"))
+    return Positioned(rows, placed.count())
+
+
+def slice_rows(df: DataFrame, order_by: list, offset: int, count: int, partitions: int | None = None,
                position_col: str = "position") -> DataFrame:
-    """Rows with ``offset <= position < offset + count`` in the order ``order_by``.
-
-    Only the buckets that overlap the slice are numbered, so a small slice of a
-    large table sorts one or two buckets, not the table.
-    """
+    """Rows with ``offset <= position < offset + count`` in the order ``order_by``."""
     if offset < 0 or count < 0:
         raise ValueError("offset and count must not be negative")
-    bucketed, _total, nb = _bucketed(df, bucket_key, rows_per_bucket)
-    offsets = _offsets(bucketed).where(
-        (F.col("_offset") < offset + count) & (F.col("_offset") + F.col("_size") > offset))
-    order = [_as_col(c) for c in order_by]
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    return (_with_offsets(bucketed, offsets, nb)
-            .withColumn(position_col,
-                        (F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
-            .where(F.col(position_col).between(offset, offset + count - 1))
-            .drop("_bucket", "_bkey", "_offset"))
+    numbered = with_positions(df, order_by, partitions, position_col).rows
+    return numbered.where(F.col(position_col).between(offset, offset + count - 1))

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geo import contains
 from tessera.operators.ordering import with_positions
-from tessera.session import reusable
 from tessera.sources.zones import zone_bounds
 
 BASE_STEP = 0.01
@@ -161,11 +160,10 @@ def by_corners(counts: DataFrame) -> DataFrame:
     y2 descending, ties by rectangle text."""
     parsed = zone_bounds(counts.select("rectangle").distinct()).select(
         "rectangle", "x1", "y1", "x2", "y2").dropDuplicates(["rectangle"])
-    # One row per hit zone; numbering reads it three times, so compute it once.
-    rows = reusable(counts.join(parsed, "rectangle"))
+    rows = counts.join(parsed, "rectangle")
     order = [F.col("x1").desc(), F.col("y1").desc(), F.col("x2").desc(), F.col("y2").desc(),
              F.col("rectangle").asc()]
-    numbered = with_positions(rows, order, bucket_key=-F.col("x1")).rows
+    numbered = with_positions(rows, order).rows
     return numbered.select((F.col("position") + 1).cast("int").alias("position"), "rectangle",
                            "point_count")
 

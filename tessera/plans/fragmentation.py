@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.bands import band_bounds, band_of
 from tessera.operators import fragments as fr
 from tessera.operators.ordering import slice_rows
-from tessera.session import checkpoint_root, join_path, new_run_dir, reusable
+from tessera.session import join_path, new_run_dir
 from tessera.sources import rating_feed as feed
 from tessera.sources.sinks import write_lines
 from tessera.sources.tables import read_table
@@ -38,16 +38,10 @@ def kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.kept_ratings(_lines(spark, data_dir))
 
 
-def numbered_kept_rows(spark: SparkSession, kept: DataFrame, out: str):
-    """Number kept rows by line_id once; the layouts read the same numbering.
-
-    The numbered rows go to the session's checkpoint folder, so that the output holds the
-    layouts alone; without such a folder they go to ``_positions`` in the output.
-    """
+def numbered_kept_rows(kept: DataFrame):
+    """Number kept rows by line_id once; the layouts read the same numbering."""
     numbered = fr.positioned(kept)
-    path = new_run_dir(spark, "positions") if checkpoint_root(spark) else join_path(out, "_positions")
-    numbered.rows.select(*fr.ROW_COLUMNS, "position").write.parquet(path)
-    return spark.read.parquet(path), numbered.total
+    return numbered.rows.select(*fr.ROW_COLUMNS, "position"), numbered.total
 
 
 def write_rating_layouts(spark: SparkSession, data_dir: str, out: str,
@@ -63,7 +57,7 @@ def write_rating_layouts(spark: SparkSession, data_dir: str, out: str,
     positional = [s for s in schemes if s in ("block", "roundrobin")]
     numbered = total = None
     if positional:
-        numbered, total = numbered_kept_rows(spark, kept, out)
+        numbered, total = numbered_kept_rows(kept)
         # The written positions hold every kept row; later layouts read them instead
         # of parsing the feed again.
         kept = numbered.select(*fr.ROW_COLUMNS)
@@ -118,8 +112,7 @@ def rating_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_slice(spark: SparkSession, data_dir: str, offset: int = SLICE[0],
                  count: int = SLICE[1]) -> DataFrame:
     """Kept rows with offset <= position < offset + count."""
-    rows = slice_rows(kept_rows(spark, data_dir), [F.col("line_id")], F.col("line_id"),
-                      offset, count)
+    rows = slice_rows(kept_rows(spark, data_dir), ["line_id"], offset, count)
     return rows.select("line_id", "position", "userid", "movieid", "rating")
 
 
@@ -181,7 +174,7 @@ def audit_fragments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir, "audit")
     paths = write_rating_layouts(spark, data_dir, out)
     feed_rows = fr.positioned(kept_rows(spark, data_dir))
-    numbered, total = reusable(feed_rows.rows), feed_rows.total
+    numbered, total = feed_rows.rows, feed_rows.total
     bounds = fr.read_manifest(spark, paths["range"]).bounds
     expected = {
         "range": numbered.withColumn("fragment", band_of(F.col("rating"), bounds)),

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators import integrity as ig
 from tessera.operators import ratings as rt
 from tessera.operators import tagging
 from tessera.session import join_path, new_run_dir, reusable
+from tessera.sources.files import MOVIE_SCHEMAS
 from tessera.sources.movie_text import parse_movie_lines
 from tessera.sources.sinks import materialize
 from tessera.sources.tables import MOVIE_TABLES, movie_tables, read_table
@@ -180,7 +182,7 @@ def load_movie_text(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
         violations = ig.flag_violating_rows(tables, name).where("_bad").count()
         loaded = read.bad == 0 and violations == 0
         if loaded:
-            materialize(tables[name], join_path(out_dir, name))
+            materialize(tables[name].to(StructType.fromDDL(MOVIE_SCHEMAS[name])), join_path(out_dir, name))
         rows.append((name, read.lines, read.bad, violations, loaded))
     return spark.createDataFrame(
         rows, "table_name string, lines_read bigint, bad_lines bigint, violations bigint, loaded boolean")

@@ -83,6 +83,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def written_once(df, label: str):
+    """Write ``df`` to a new folder under the checkpoint folder and read it back.
+
+    Later steps read only the columns they need, and all see the same rows. Without a
+    checkpoint folder the rows are kept with ``persist``.
+    """
+    spark = df.sparkSession
+    if not checkpoint_root(spark):
+        return df.persist()
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def reusable(df):
     """Materialise a result that later steps read several times.
 

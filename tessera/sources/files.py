@@ -18,6 +18,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import with_positions
+from tessera.sources.trips import trips_from_lines
 
 # Declared column types of the seven movie tables.
 MOVIE_SCHEMAS = {
@@ -59,10 +60,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     files = raw.select("_file").distinct()
     ranked = files.select("_file", F.dense_rank().over(Window.orderBy("_file")).alias("_rank"))
     keyed = raw.join(F.broadcast(ranked), "_file")
-    numbered = with_positions(
-        keyed, order_by=["_rank", "_block", "_seq"],
-        bucket_key=F.col("_rank") * F.lit(2.0 ** 44) + F.col("_block"),
-        position_col="line_id").rows
+    numbered = with_positions(keyed, ["_rank", "_block", "_seq"], position_col="line_id").rows
     return numbered.select("line_id", "line")
 
 
@@ -77,11 +75,11 @@ def load_ratings(spark: SparkSession, path: str) -> DataFrame:
 def load_trips(spark: SparkSession, path: str) -> DataFrame:
     """Read ';'-separated trip records as ``trip_id, pickup_time, pickup_point``.
 
-    The records carry no id, so ``trip_id`` is a unique (not consecutive) number.
+    The records carry no id, so ``trip_id`` is a unique (not consecutive) number. Lines may
+    end early; their missing fields are null.
     """
-    raw = spark.read.csv(path, sep=";", header=False, inferSchema=False)
-    return raw.select(F.monotonically_increasing_id().alias("trip_id"),
-                      F.col("_c1").alias("pickup_time"), F.col("_c5").alias("pickup_point"))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return trips_from_lines(lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")))
 
 
 def load_zones(spark: SparkSession, path: str) -> DataFrame:

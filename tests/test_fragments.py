@@ -161,11 +161,10 @@ def test_positional_sizes_differ_by_at_most_one(spark, total, n):
 def test_positions_across_many_buckets_match_a_global_numbering(spark):
     ids = [((i * 7919) % 10007) * 3 for i in range(5000)]
     df = spark.createDataFrame([(v,) for v in ids], "k long").repartition(7)
-    got = {r.k: r.position for r in with_positions(df, [F.col("k")], F.col("k"),
-                                                     rows_per_bucket=300).rows.collect()}
+    got = {r.k: r.position for r in with_positions(df, ["k"], partitions=17).rows.collect()}
     expected = {k: i for i, k in enumerate(sorted(ids))}
     assert got == expected
-    part = slice_rows(df, [F.col("k")], F.col("k"), 1234, 100, rows_per_bucket=300).collect()
+    part = slice_rows(df, ["k"], 1234, 100, partitions=17).collect()
     assert sorted(r.position for r in part) == list(range(1234, 1334))
     assert all(expected[r.k] == r.position for r in part)
 

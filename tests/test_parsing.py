@@ -82,10 +82,9 @@ def test_empty_input_and_ties_at_rank_k(spark):
 @given(st.lists(st.integers(min_value=-10**12, max_value=10**12), min_size=1, max_size=300,
                 unique=True),
        st.integers(min_value=1, max_value=9), st.integers(min_value=1, max_value=50))
-def test_positions_do_not_depend_on_partitioning(spark, keys, parts, per_bucket):
+def test_positions_do_not_depend_on_partitioning(spark, keys, parts, ranges):
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
-    got = {r.k: r.position for r in with_positions(df, [F.col("k")], F.col("k"),
-                                                     rows_per_bucket=per_bucket).rows.collect()}
+    got = {r.k: r.position for r in with_positions(df, ["k"], partitions=ranges).rows.collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
 
 
@@ -104,9 +103,8 @@ def test_band_of_matches_definition(spark, n, halves):
             assert bounds[f] < v <= bounds[f + 1]
 
 
-def test_positions_with_more_buckets_than_the_quantile_grid(spark):
+def test_positions_with_many_partitions(spark):
     keys = [(i * 7919) % 100003 for i in range(3000)]
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
-    got = {r.k: r.position for r in with_positions(df, [F.col("k")], F.col("k"),
-                                                     rows_per_bucket=2).rows.collect()}
+    got = {r.k: r.position for r in with_positions(df, ["k"], partitions=200).rows.collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}

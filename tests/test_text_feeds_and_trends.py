@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.trends import emerging_hot_spots
-from tessera.plans import hotspot_jobs, hotspots, hotspots_sql, movies, movies_sql
+from tessera.plans import fragmentation, hotspot_jobs, hotspots, hotspots_sql, movies, movies_sql
+from tessera.sources.files import load_trips
 from tessera.sources.movie_text import parse_movie_lines
 from tessera.sources.trips import trips_from_lines
 from tests.oracle import assert_same_rows
@@ -48,6 +50,27 @@ def test_movie_text_load_writes_only_sound_tables(spark, small_dir, out_dir):
             assert spark.read.parquet(os.path.join(out_dir, name)).count() == row.lines_read
 
 
+def test_ratings_in_text_are_checked_as_written(spark, out_dir):
+    # Made-up lines: one rating too large for the column, one that rounding would bring into range.
+    lines = [("movies", "1%A"), ("users", "1%B"), ("ratings", "1%1%1000000%5"), ("ratings", "1%1%5.00004%6"), ("ratings", "1%1%" + "8" * 60 + "%7")]
+    result = {r.table_name: r for r in movies.load_movie_text(spark, spark.createDataFrame(lines, "source string, line string"), out_dir).collect()}
+    assert (result["ratings"].bad_lines, result["ratings"].violations, result["ratings"].loaded) == (0, 3, False)
+
+
+def test_trip_file_whose_first_line_is_short(spark, tmp_path):
+    path = tmp_path / "trips.csv"
+    path.write_text("CMT;2011-05-01 10:00:00\nCMT;2011-05-02 10:00:00;;;;(-73.9,40.7);;;CASH;5\r\n")
+    assert sorted((r.pickup_time, r.pickup_point) for r in load_trips(spark, str(path)).collect()) == [
+        ("2011-05-01 10:00:00", None), ("2011-05-02 10:00:00", "(-73.9,40.7)")]
+
+
+def test_filters_and_columns_reach_the_scan(spark, small_dir):
+    feed = fragmentation.kept_rows(spark, small_dir).where("line_id < 10")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*LessThan\(line_id,10\)", feed)
+    cells = hotspots.cell_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "trip_id" not in re.search(r"ReadSchema: \S+", cells).group()
+
+
 def test_typed_trips_and_text_lines_give_the_same_output(spark, small_dir, tmp_path):
     trips = spark.read.parquet(os.path.join(small_dir, "trips.parquet"))
     fields = [F.coalesce(c, F.lit("")) for c in (F.lit("v"), F.col("pickup_time"), F.lit(""), F.lit("1"), F.lit("2.5"),
