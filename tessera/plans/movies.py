@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tessera.operators import integrity as ig
 from tessera.operators import ratings as rt
-from tessera.operators import tagging
+from tessera.operators import recommendations, similarity, tagging
 from tessera.session import join_path, new_run_dir, reusable
 from tessera.sources.files import MOVIE_SCHEMAS
 from tessera.sources.movie_text import parse_movie_lines
@@ -191,3 +191,13 @@ def load_movie_text(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
 def movie_text_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the seven movie tables from their text lines, writing only the sound ones."""
     return load_movie_text(spark, read_table(spark, data_dir, "movie_lines"), out_dir or new_run_dir(spark, "movie-text"))
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most liked by the same users, for every movie."""
+    return similarity.similar_movies(read_table(spark, data_dir, "ratings"))
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten unseen movies with the highest predicted rating, for every panel user."""
+    return recommendations.movie_recommendations(read_table(spark, data_dir, "panel_ratings"))

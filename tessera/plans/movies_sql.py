@@ -185,3 +185,21 @@ SELECT movieid, CAST(row_number() OVER (PARTITION BY movieid ORDER BY score DESC
        tag, users, score
 FROM scored QUALIFY rank <= 5
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH ranked AS (
+  SELECT userid, movieid, rating,
+    ROW_NUMBER() OVER (PARTITION BY userid, movieid ORDER BY timestamp DESC, rating DESC NULLS LAST) AS nth
+  FROM ratings WHERE movieid IS NOT NULL),
+liked AS (SELECT userid, movieid FROM ranked WHERE nth = 1 AND rating BETWEEN 4 AND 5),
+fans AS (SELECT movieid, COUNT(*) AS n FROM liked GROUP BY movieid),
+pairs AS (
+  SELECT a.movieid, b.movieid AS similar_movieid, COUNT(*) AS common_users
+  FROM liked a JOIN liked b USING (userid) WHERE a.movieid <> b.movieid GROUP BY ALL HAVING COUNT(*) >= 2),
+scored AS (
+  SELECT p.*, common_users / (a.n + b.n - common_users) AS similarity
+  FROM pairs p JOIN fans a USING (movieid) JOIN fans b ON b.movieid = p.similar_movieid)
+SELECT movieid, (ROW_NUMBER() OVER (PARTITION BY movieid ORDER BY similarity DESC, similar_movieid))::INT AS rank,
+  similar_movieid, common_users, similarity
+FROM scored QUALIFY rank <= 10
+"""

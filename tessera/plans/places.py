@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators import competitors
 from tessera.operators import places as pl
 from tessera.session import join_path, new_run_dir
 from tessera.sources.sinks import write_csv, write_lines
@@ -87,3 +88,8 @@ def business_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The business documents as a flat table, exported as CSV with a header."""
     out = out_dir or new_run_dir(spark, "export")
     return export_businesses(spark, _businesses(spark, data_dir), join_path(out, "data.csv"))
+
+
+def nearest_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other businesses that share a category, for every business."""
+    return competitors.nearest_competitors(_businesses(spark, data_dir))
