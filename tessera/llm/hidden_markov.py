@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import md5
+from itertools import repeat
 from math import log10
 from zlib import crc32
 
@@ -29,11 +30,14 @@ from tessera.llm.store import stored
 
 STATES = 12
 ROUNDS = 6
-FREQUENT = 50_000  # at most this many words can have 1 / FREQUENT of all tokens
+# At most so many words can have one such part of all tokens.
+OWN_SYMBOL = 50_000
+KNOWN = 1_000_000
 BUCKETS = 4096
 STRETCH = 128
 BLOCK = 2048
 BATCH_TOKENS = 1_000_000
+COUNTED_TOKENS = 3_000_000
 LONG_WORD = 64
 SMOOTHING = 50.0
 END = b""
@@ -50,7 +54,7 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """word and n of all tokens; each task sends a word once for every million tokens it read."""
+    """word and n of all tokens; each task sends a word once for every few million tokens it read."""
     def run(batches):
         def batch(found: Counter) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(map(key, found), pa.binary()), pa.array(found.values(), pa.int64())],
@@ -61,7 +65,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 words = tokens(text.as_py())
                 found.update(words)
                 size += len(words)
-                if size > BATCH_TOKENS:
+                if size > COUNTED_TOKENS:
                     yield batch(found)
                     found, size = Counter(), 0
         yield batch(found)
@@ -70,58 +74,71 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Symbols:
-    """What the model tells apart: frequent words with their counts, and buckets of rare ones."""
+    """Words whose counts every task knows, most frequent first, and the symbols of the model.
+
+    The first ``own`` words are symbols of their own. ``bucket_size`` has the other tokens and
+    words of each bucket, and one for unseen words.
+    """
 
     words: list[bytes]
     counts: np.ndarray
-    bucket_size: np.ndarray  # tokens, words and one for unseen words, by bucket
+    own: int
+    bucket_size: np.ndarray
 
     @property
     def shares(self) -> np.ndarray:
-        size = np.concatenate([self.counts + 1.0, self.bucket_size])
+        size = np.concatenate([self.counts[:self.own] + 1.0, self.bucket_size])
         return size / size.sum()
 
-
-class _Ids(dict):
-    """Symbols by word; other words get that of their bucket."""
-
-    def __missing__(self, word: bytes) -> int:
-        word = key(word)
-        return self[word] if word in self else len(self) + crc32(word) % BUCKETS
+    def symbol(self, place: int, word: bytes) -> int:
+        return place if place < self.own else self.own + crc32(word) % BUCKETS
 
 
 def symbols(counts: DataFrame, total: int) -> Symbols:
-    """Choose the symbols from word counts; both parts have a fixed greatest size."""
-    frequent = counts.where(F.col("n") * FREQUENT >= total).orderBy(F.desc("n"), "word").toArrow()
-    rare = (counts.where(F.col("n") * FREQUENT < total).groupBy((F.crc32("word") % BUCKETS).alias("bucket"))
+    """Choose the symbols from word counts; all parts have a fixed greatest size."""
+    known = counts.where(F.col("n") * KNOWN >= total).orderBy(F.desc("n"), "word").toArrow()
+    rare = (counts.where(F.col("n") * OWN_SYMBOL < total).groupBy((F.crc32("word") % BUCKETS).alias("bucket"))
             .agg((F.sum("n") + F.count("*")).alias("size")).toArrow())
     size = np.ones(BUCKETS)
     size[rare["bucket"].to_numpy()] += rare["size"].to_numpy()
-    return Symbols(frequent["word"].to_pylist(), frequent["n"].to_numpy(), size)
+    n = known["n"].to_numpy()
+    return Symbols(known["word"].to_pylist(), n, int((n * OWN_SYMBOL >= total).sum()), size)
 
 
 def encode(docs: DataFrame, learn: Column, known: Symbols) -> DataFrame:
-    """Symbols of every text, its rare words, and what its frequent words add to the base score."""
+    """Symbols of every text, what its known words add to the base score, and its other words."""
     parts = docs.sparkSession.sparkContext.broadcast(known)
     schema = StructType([docs.schema["doc_id"], StructField("learn", BooleanType()), StructField("symbols", BinaryType()),
                          StructField("base", DoubleType()), StructField("within", DoubleType()),
                          StructField("rare", ArrayType(BinaryType()))])
 
     def run(batches):
-        ids = _Ids({w: i for i, w in enumerate(parts.value.words)})
-        logs, size = np.log10(parts.value.counts + 1.0), np.log10(parts.value.bucket_size)
+        known = parts.value
+        places = {w: i for i, w in enumerate(known.words)}
+        logs = np.append(np.log10(known.counts + 1.0), 0.0)
+        ids = np.array([known.symbol(i, w) for i, w in enumerate(known.words)] + [0], np.uint16)
+        size = np.append(np.zeros(known.own), np.log10(known.bucket_size))
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 found, base, within, rare = [], [], [], []
                 for text in part.column(2):
                     words = tokens(text.as_py())
-                    row = np.fromiter(map(ids.__getitem__, words), np.uint16, len(words))
-                    often = row < len(ids)
+                    place = np.fromiter(map(places.get, words, repeat(-1)), np.int32, len(words))
+                    row, others = ids[place], np.flatnonzero(place < 0)
+                    unknown = []
+                    for i in others.tolist():
+                        word = key(words[i])
+                        if len(words[i]) > LONG_WORD and word in places:
+                            place[i] = places[word]
+                            row[i] = ids[place[i]]
+                        else:
+                            row[i] = known.symbol(known.own, word)
+                            unknown.append(word)
                     found.append(row.tobytes())
-                    base.append(logs[row[often]].sum())
-                    within.append(-size[row[~often].astype(int) - len(ids)].sum())
-                    rare.append([key(words[i]) for i in np.flatnonzero(~often)])
+                    base.append(logs[place].sum())
+                    within.append(-size[row].sum() + logs[place[place >= known.own]].sum())
+                    rare.append(unknown)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found, pa.binary()), pa.array(base, pa.float64()),
                                                   pa.array(within, pa.float64()), pa.array(rare, pa.list_(pa.binary()))], names=schema.names)
 
@@ -160,48 +177,61 @@ def _cut(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return text[order], begin[order], length[order], place[order]
 
 
-def forward(model: Model, found: np.ndarray, begin: np.ndarray, length: np.ndarray, expected: np.ndarray,
-            steps: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """State probabilities after each stretch, and the log10 probability of its symbols.
+def _by_step(found: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all stretches, first those at their first place, and where each step's begin."""
+    active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0))  # stretches longer than each step
+    at = [begin[:now] + step for step, now in enumerate(active)]
+    return found[np.concatenate(at)] if at else found[:0], np.append(0, np.cumsum(active))
+
+
+def forward(model: Model, seen: np.ndarray, cuts: np.ndarray, expected: np.ndarray,
+            steps: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """State probabilities after each stretch, the log10 probability of its symbols, and the scales.
 
-    ``expected`` holds the state probabilities for the first symbol of each stretch. Stretches
-    come longest first and advance together. ``steps`` collects the probabilities and scales.
+    ``seen`` has the model's emissions by step; ``expected`` the state probabilities for the
+    first symbol of each stretch. Stretches come longest first and advance together. ``steps``
+    receives the state probabilities of every step.
     """
-    state, logs = expected.copy(), np.zeros(len(begin))
-    active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0))  # longer than each step
-    for step, now in enumerate(active):
-        ahead = expected if step == 0 else state[:now] @ model.change
-        ahead = ahead * model.emit[found[begin[:now] + step]]
-        scale = ahead.sum(1)
-        state[:now] = ahead / scale[:, None]
+    state, logs, scales, ones = expected.astype(seen.dtype), np.zeros(len(expected)), [], np.ones(len(model.first), seen.dtype)
+    change, ahead = model.change.astype(seen.dtype), state
+    for begin, end in zip(cuts, cuts[1:]):
+        now = end - begin
+        ahead = ahead[:now] @ change if begin else ahead[:now]
+        ahead = ahead * seen[begin:end]
+        scale = ahead @ ones
+        ahead /= scale[:, None]
+        state[:now] = ahead
         logs[:now] += np.log10(scale)
         if steps is not None:
-            steps.append((state[:now].copy(), scale))
-    return state, logs
+            steps[begin:end] = ahead
+            scales.append(scale)
+    return state, logs, scales
 
 
 def learn_counts(model: Model, found: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected first states, state changes and emissions of some texts under the model."""
     _, begin, length, place = _cut(lengths, STRETCH)
-    steps: list = []
-    forward(model, found, begin, length, np.where(place[:, None] == 0, model.first, model.anywhere), steps)
-    states = len(model.first)
-    change, emit = np.zeros((states, states)), np.zeros((states, len(model.emit)))
-    after, seen, weight = np.ones((len(begin), states)), [], []
-    for step in range(len(steps) - 1, -1, -1):
-        state, _ = steps[step]
-        if step + 1 < len(steps):
-            now = len(steps[step + 1][1])
-            ahead = after[:now] * model.emit[found[begin[:now] + step + 1]] / steps[step + 1][1][:, None]
-            change += state[:now].T @ ahead
-            after[:now] = ahead @ model.change.T
-        seen.append(found[begin[:len(state)] + step])
-        weight.append(state * after[:len(state)])
-    seen, last = np.concatenate(seen), weight[-1]
-    weight = np.concatenate(weight)
-    for s in range(states):
-        emit[s] = np.bincount(seen, weight[:, s], len(model.emit))
-    return last[place == 0].sum(0), change * model.change, emit
+    order, cuts = _by_step(found, begin, length)
+    seen = model.emit.astype(np.float32)[order]
+    weight = np.empty_like(seen)
+    _, _, scales = forward(model, seen, cuts, np.where(place[:, None] == 0, model.first, model.anywhere), weight)
+    back = model.change.T.astype(np.float32)
+    change, after = np.zeros(model.change.shape), np.ones((len(begin), len(model.first)), np.float32)
+    for step in range(len(scales) - 2, -1, -1):
+        at, end, last = cuts[step], cuts[step + 1], cuts[step + 2]
+        ahead = after[:last - end] * seen[end:last]
+        ahead /= scales[step + 1][:, None]
+        change += weight[at:at + last - end].T @ ahead
+        weight[end:last] *= after[:last - end]
+        after[:last - end] = ahead @ back
+    weight[:len(begin)] *= after
+    emit = np.array([np.bincount(order, column, len(model.emit)) for column in weight.T])
+    return weight[:len(begin)][place == 0].sum(0, dtype=float), change * model.change, emit
+
+
+def _end(model: Model, found: np.ndarray, begin: np.ndarray, length: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order, cuts = _by_step(found, begin, length)
+    return forward(model, model.emit[order], cuts, expected)[:2]
 
 
 def score(model: Model, found: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -209,11 +239,11 @@ def score(model: Model, found: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     text, begin, length, place = _cut(lengths, BLOCK)
     head, states = place == 0, len(model.first)
     state, total = np.empty((len(lengths), states)), np.empty(len(lengths))
-    state[text[head]], total[text[head]] = forward(model, found, begin[head], length[head], np.tile(model.first, (head.sum(), 1)))
+    state[text[head]], total[text[head]] = _end(model, found, begin[head], length[head], np.tile(model.first, (head.sum(), 1)))
     text, begin, length, place = (a[~head] for a in (text, begin, length, place))
     if len(text):
         # Later blocks from every state they can be entered in.
-        ends, logs = forward(model, found, np.repeat(begin, states), np.repeat(length, states), np.tile(model.change, (len(text), 1)))
+        ends, logs = _end(model, found, np.repeat(begin, states), np.repeat(length, states), np.tile(model.change, (len(text), 1)))
         ends, logs = ends.reshape(-1, states, states), logs.reshape(-1, states)
         top = logs.max(1)
         ends = ends * 10 ** (logs - top[:, None])[:, :, None]
@@ -291,22 +321,23 @@ def score_texts(docs: DataFrame, learn: Column, states: int = STATES, rounds: in
     known = symbols(counts, total)
     encoded = stored(encode(docs, learn, known).withColumn("row", F.monotonically_increasing_id()), "symbols")
     model = docs.sparkSession.sparkContext.broadcast(train(encoded, known, states, rounds))
-    kept = ["row", "doc_id", "learn", "base", "within", "rare"]
-    schema = StructType([*[encoded.schema[n] for n in kept], StructField("n_tokens", LongType()), StructField("model", DoubleType())])
+    kept = ["row", "doc_id", "learn", "base", "within"]
+    schema = StructType([*[encoded.schema[n] for n in kept], StructField("unknown", LongType()), StructField("n_tokens", LongType()),
+                         StructField("model", DoubleType())])
 
     def run(batches):
         for part, found, lengths in _texts(batches):
-            yield pa.RecordBatch.from_arrays([*[part.column(n) for n in kept], pa.array(lengths, pa.int64()),
+            yield pa.RecordBatch.from_arrays([*[part.column(n) for n in [*kept, "unknown"]], pa.array(lengths, pa.int64()),
                                               pa.array(score(model.value, found, lengths))], names=schema.names)
 
-    scored = stored(encoded.mapInArrow(run, schema), "scored")
+    scored = encoded.select(*kept, F.size("rare").cast("bigint").alias("unknown"), "symbols").mapInArrow(run, schema)
     # A rare word has few occurrences, so no key of this join is frequent.
-    rare = (scored.select("row", F.explode("rare").alias("word"))
-            .join(counts.where(F.col("n") * FREQUENT < total), "word").groupBy("row")
+    rare = (encoded.select("row", F.explode("rare").alias("word"))
+            .join(counts.where(F.col("n") * KNOWN < total), "word").groupBy("row")
             .agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("seen")))
     more, seen = F.coalesce("more", F.lit(0.0)), F.coalesce("seen", F.lit(0))
     return scored.join(rare, "row", "left").select(
-        "doc_id", F.col("learn").alias("learned"), "n_tokens", (F.col("n_tokens") - F.size("rare") + seen).alias("n_known"),
+        "doc_id", F.col("learn").alias("learned"), "n_tokens", (F.col("n_tokens") - F.col("unknown") + seen).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("base") + more - F.col("n_tokens") * log10(total + distinct + 1)).alias("base_score"),
         (F.col("model") + F.col("within") + more).alias("score"))

@@ -44,7 +44,7 @@ def test_scores_and_counts_equal_sums_over_all_paths(model, monkeypatch):
                 emit[state, symbol] += share
     assert hmm.score(model, found, lengths) == pytest.approx(totals)
     for counted, exact in zip(hmm.learn_counts(model, found, lengths), (first, change, emit)):
-        assert counted == pytest.approx(exact)
+        assert counted == pytest.approx(exact, rel=1e-4, abs=1e-5)
 
 
 def two_languages(number):
@@ -56,7 +56,8 @@ def two_languages(number):
 @pytest.mark.parametrize("frequent", [50_000, 20])
 def test_base_score_and_gain(spark, monkeypatch, frequent):
     """With few frequent words most counts come from the join."""
-    monkeypatch.setattr(hmm, "FREQUENT", frequent)
+    monkeypatch.setattr(hmm, "OWN_SYMBOL", frequent)
+    monkeypatch.setattr(hmm, "KNOWN", 2 * frequent)
     rows = [*two_languages(300), (300, None), (301, ""), (302, "A0 É " + "y" * 500), (303, "a0 " * 9000), (None, "a1"), (7, "a1"), (7, "a1")]
     table = spark.createDataFrame([(*r, 1.0) for r in rows], "doc_id bigint, text string, score double")
     results = hmm.score_texts(table, F.col("doc_id") % 5 != 0, states=4, rounds=5).collect()
