@@ -267,12 +267,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                     "passages-copies")
 
     found = texts.select("id", "print", "text").mapInArrow(
-        _anchor_rows(length), "id bigint, print bigint, anchor bigint, start bigint, n int, again boolean").repartition("anchor")
-    shared = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("places"), F.max("again").alias("again"),
-                                          F.min("print").alias("least"), F.max("print").alias("most"))
-              .where("again or least < most")
-              .select("anchor", F.ceil(F.col("places") / PLACES_PER_SHARD).cast("int").alias("parts")))
-    places = (found.join(shared, "anchor").join(copies, ["id", "print"], "left_anti")
+        _anchor_rows(length), "id bigint, print bigint, anchor bigint, start bigint, n int, again boolean")
+    # Places move once: whether others share their anchor is seen where they arrive.
+    alike = Window.partitionBy("anchor")
+    shared = (found.withColumns({"parts": F.ceil(F.count(F.lit(1)).over(alike) / PLACES_PER_SHARD).cast("int"), "met": F.max("again").over(alike),
+                                 "least": F.min("print").over(alike), "most": F.max("print").over(alike)})
+              .where("met or least < most"))
+    places = (shared.join(copies, ["id", "print"], "left_anti")
               .groupBy("id", "print").agg(F.collect_set(F.struct("start", "n", "anchor", "parts")).alias("places")))
     stretches = (texts.join(places, ["id", "print"])
                  .select("id", "print", F.inline(_with_bytes(F.col("text"), F.col("places"), length))))
