@@ -18,6 +18,8 @@ Everything is column expressions: a text is split at the matches and joined agai
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from tessera.llm.words import let
 ROUNDS = 8
 DAYS, DAY_PARTS = 73_049, (17, 4_297)  # 1900-01-01 to 2099-12-31, and its factors
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}+"
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}+"  # names have 127 labels at most
 CARD = r"(?<![\w.-])[1-9](?:[ -]?\d){12,18}(?![\w-])"  # in any grouping, as long as it goes
 GROUPINGS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (6, 13), (8, 8), (4, 4, 5), (4, 3, 3, 3))
 CARD_SHAPES = [r"\d{13,19}", *["[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in GROUPINGS]]
@@ -165,21 +167,27 @@ def valid_cards(text: Column) -> Column:
         longest, lambda m: ~F.exists(cards, lambda card: F.contains(m, card)))))).otherwise(F.array().cast("array<string>"))
 
 
-def mask_personal_data(docs: DataFrame, key: str = "tessera") -> DataFrame:
+def mask_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with personal data in text replaced; column n_masked counts the places.
 
     Null and empty texts stay as they are, with count 0. Numbers that look like personal data
     but fail validation stay. All other columns pass through, so do repeated rows; an existing
-    n_masked is replaced. Set ``key`` to a secret of your own.
+    n_masked is replaced. Give a secret ``key``, or set ``tessera.pseudonymKey`` in the session, to
+    have the same pseudonyms in every run; otherwise each call draws a key that nobody knows.
     """
-    pattern = F.when(F.size("_cards") == 0, OTHERS).otherwise(F.concat(
-        F.lit(OTHERS + r"|(?<![\w.-])(?:"), F.array_join("_cards", "|"), F.lit(r")(?![\w-])")))
-    made = F.transform("_found", lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new")))
-    between = F.split("text", F.col("_pattern"), -1)
-    joined = F.array_join(F.zip_with(between, "_made", lambda gap, m: F.concat(
+    key = key or docs.sparkSession.conf.get("tessera.pseudonymKey", None) or secrets.token_hex(16)
+    own = "_"
+    while any(c.startswith(own) for c in docs.columns):
+        own += "_"
+    cards, expression, found, made = (f"{own}{n}" for n in ("cards", "pattern", "found", "made"))
+    pattern = F.when(F.size(cards) == 0, OTHERS).otherwise(F.concat(
+        F.lit(OTHERS + r"|(?<![\w.-])(?:"), F.array_join(cards, "|"), F.lit(r")(?![\w-])")))
+    pairs = F.transform(found, lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new")))
+    between = F.split("text", F.col(expression), -1)
+    joined = F.array_join(F.zip_with(between, made, lambda gap, m: F.concat(
         gap, F.coalesce(m["new"], m["old"], F.lit("")))), "")
-    return (docs.withColumn("_cards", valid_cards(F.col("text"))).withColumn("_pattern", pattern)
-            .withColumn("_found", _all(F.col("text"), F.col("_pattern"))).withColumn("_made", made)
-            .withColumn("n_masked", F.size(F.filter("_made", lambda m: m["new"].isNotNull())).cast("bigint"))
+    return (docs.withColumn(cards, valid_cards(F.col("text"))).withColumn(expression, pattern)
+            .withColumn(found, _all(F.col("text"), F.col(expression))).withColumn(made, pairs)
+            .withColumn("n_masked", F.size(F.filter(made, lambda m: m["new"].isNotNull())).cast("bigint"))
             .withColumn("text", F.when(F.col("n_masked") > 0, joined).otherwise(F.col("text")))
-            .drop("_cards", "_pattern", "_found", "_made"))
+            .drop(cards, expression, found, made))
