@@ -26,3 +26,24 @@ def movie_tag_profiles(tags: DataFrame, taginfo: DataFrame, k: int = 5) -> DataF
     order = Window.partitionBy("movieid").orderBy(F.desc("score"), "tag")
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("movieid", "rank", "tag", "users", "score"))
+
+
+def rating_when_tagged(tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``userid, movieid, tagid, tagged_at, rating, rated_at``: each tag with its user's rating of the movie by then.
+
+    One row per distinct tags row. The rating is the latest at or before the tag, the greatest of
+    equally late ones; null ratings don't count, and without any both columns are null. Both
+    tables go through one shuffle and are read in order of time: nothing is joined.
+    """
+    rated = (ratings.where("movieid IS NOT NULL AND rating IS NOT NULL").groupBy("userid", "movieid", "timestamp")
+             .agg(F.max("rating").alias("rating"))
+             .select("userid", "movieid", F.lit(None).cast("bigint").alias("tagid"), "timestamp", F.struct("rating", "timestamp").alias("given")))
+    tagged = (tags.select("userid", "movieid", "tagid", "timestamp").distinct()
+              .withColumn("given", F.lit(None).cast(rated.schema["given"].dataType)))
+    # At one time, ratings come before tags.
+    by_then = (Window.partitionBy("userid", "movieid").orderBy("timestamp", F.isnotnull("is_tag"))
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    events = rated.withColumn("is_tag", F.lit(None).cast("int")).unionByName(tagged.withColumn("is_tag", F.lit(1)))
+    return (events.withColumn("given", F.last("given", ignorenulls=True).over(by_then)).where("is_tag = 1")
+            .select("userid", "movieid", "tagid", F.col("timestamp").alias("tagged_at"), F.col("given.rating").alias("rating"),
+                    F.col("given.timestamp").alias("rated_at")))

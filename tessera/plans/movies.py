@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tessera.operators import integrity as ig
 from tessera.operators import ratings as rt
-from tessera.operators import recommendations, similarity, tagging
+from tessera.operators import fair_scores, recommendations, similarity, tagging
 from tessera.session import join_path, new_run_dir, reusable
 from tessera.sources.files import MOVIE_SCHEMAS
 from tessera.sources.movie_text import parse_movie_lines
@@ -201,3 +201,13 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unseen movies with the highest predicted rating, for every panel user."""
     return recommendations.movie_recommendations(read_table(spark, data_dir, "panel_ratings"))
+
+
+def rating_when_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating that each tag's user had given the movie by then."""
+    return tagging.rating_when_tagged(*_t(spark, data_dir, "tags", "ratings"))
+
+
+def fair_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie scores as if all users were equally strict."""
+    return fair_scores.fair_movie_scores(read_table(spark, data_dir, "ratings"))

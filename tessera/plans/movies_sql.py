@@ -203,3 +203,11 @@ SELECT movieid, (ROW_NUMBER() OVER (PARTITION BY movieid ORDER BY similarity DES
   similar_movieid, common_users, similarity
 FROM scored QUALIFY rank <= 10
 """
+
+RATING_WHEN_TAGGED_SQL = """
+WITH given AS (
+  SELECT userid, movieid, timestamp, MAX(rating) AS rating FROM ratings WHERE rating IS NOT NULL GROUP BY ALL),
+tagged AS (SELECT DISTINCT userid, movieid, tagid, timestamp FROM tags)
+SELECT t.userid, t.movieid, t.tagid, t.timestamp AS tagged_at, g.rating, g.timestamp AS rated_at
+FROM tagged t ASOF LEFT JOIN given g ON t.userid = g.userid AND t.movieid = g.movieid AND t.timestamp >= g.timestamp
+"""

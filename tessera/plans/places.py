@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import competitors
+from tessera.operators import competitors, skyline
 from tessera.operators import places as pl
 from tessera.session import join_path, new_run_dir
 from tessera.sources.sinks import write_csv, write_lines
@@ -93,3 +93,8 @@ def business_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def nearest_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other businesses that share a category, for every business."""
     return competitors.nearest_competitors(_businesses(spark, data_dir))
+
+
+def unbeaten_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The businesses of every category worth considering from (38, -100)."""
+    return skyline.unbeaten_businesses(_businesses(spark, data_dir), LATITUDE, LONGITUDE)

@@ -53,3 +53,16 @@ SELECT business_id, name, full_address, city, state, CAST(to_json(categories) AS
        latitude, longitude, stars, review_count
 FROM businesses
 """
+
+UNBEATEN_BUSINESSES_SQL = f"""
+WITH known AS (
+  SELECT DISTINCT business_id, {_HAVERSINE} AS distance_miles, stars, review_count, categories
+  FROM businesses WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+offered AS (
+  SELECT DISTINCT UNNEST(categories) AS category, business_id, distance_miles, stars, review_count FROM known)
+SELECT a.* FROM offered a
+WHERE category IS NOT NULL AND NOT EXISTS (
+  FROM offered b WHERE b.category = a.category
+    AND b.distance_miles <= a.distance_miles AND b.stars >= a.stars AND b.review_count >= a.review_count
+    AND (b.distance_miles < a.distance_miles OR b.stars > a.stars OR b.review_count > a.review_count))
+"""
