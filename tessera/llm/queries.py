@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, fingerprints, hidden_markov, mixing, neighbours, passages, pii, quality, secret_scan,
-                         simhash, token_alignment, token_count, toxicity)
+from tessera.llm import (bpe, hidden_markov, mixing, passages, pii, quality, secret_scan, simhash, token_alignment,
+                         token_count, toxicity)
 from tessera.sources.tables import read_table
 
 
@@ -19,30 +19,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
 
 
-def edited_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of documents, compared with an edited version of each and with the next document.
-
-    The edited version has its last quarter replaced by the start of the next document.
-    """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows, by_id = neighbours.in_order(docs, "doc_id")
-    n = F.length("text").cast("bigint")
-    replaced = F.floor(F.col("n_chars") / 4).cast("int")
-    signed = (rows.withColumn("n_chars", n)
-              .withColumn("edited", F.concat(
-                  F.substr("text", F.lit(1), F.col("n_chars").cast("int") - replaced),
-                  F.substr(F.coalesce(F.lead("text").over(by_id), F.lit("")), F.lit(1), replaced)))
-              .select("doc_id", "_bucket", "_guest", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                      fingerprints.signature(F.col("text")).alias("own"),
-                      F.when(F.col("_guest") == 0, fingerprints.signature(F.col("edited"))).alias("changed")))
-    return (signed.withColumn("following", F.lead("own").over(by_id)).where("_guest = 0")
-            .select("doc_id", "n_chars", "edited_sha256",
-                    fingerprints.signature_text(F.col("own")).alias("fingerprint"),
-                    fingerprints.signature_text(F.col("changed")).alias("edited_fingerprint"),
-                    fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                    fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next")))
-
-
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.simhash_groups(read_table(spark, data_dir, "documents")).withColumn(
