@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import written_once
+
 
 @dataclass(frozen=True)
 class PrimaryKey:
@@ -76,9 +78,10 @@ def key_violations(tables: dict[str, DataFrame], keys=PRIMARY_KEYS) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def _orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame:
+def _orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey, rows: Column | None = None) -> DataFrame:
+    """Values without a parent and their child rows; ``rows`` counts these if the child is grouped."""
     values = (child.where(F.col(fk.column).isNotNull())
-              .groupBy(F.col(fk.column).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+              .groupBy(F.col(fk.column).alias("value")).agg((F.count(F.lit(1)) if rows is None else rows).alias("rows")))
     parents = parent.select(F.col(fk.parent_column).alias("value"))
     return values.join(parents, "value", "left_anti")
 
@@ -104,20 +107,24 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
 
     A key counts rows whose key has a null or is shared; a reference counts rows with
     a non-null value absent from the parent; the check counts out-of-range ratings.
+    Ratings, the largest table, are read once: all their rules follow from counts by key.
     """
+    ratings = written_once(tables["ratings"].groupBy("userid", "movieid").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(rating_out_of_range(F.col("rating"))).alias("outside")), "rating-keys")
     parts = []
     for key in PRIMARY_KEYS:
-        groups = _key_groups(tables[key.table], key)
+        groups = (ratings.where((F.col("rows") > 1) | _any_null(key.columns)) if key.table == "ratings"
+                  else _key_groups(tables[key.table], key))
         parts.append(groups.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
                      .select(F.lit(key.table).alias("table_name"),
                              F.lit("primary_key").alias("rule"), "violations"))
     for fk in FOREIGN_KEYS:
-        orphans = _orphans(tables[fk.table], tables[fk.parent], fk)
+        orphans = (_orphans(ratings, tables[fk.parent], fk, F.sum("rows")) if fk.table == "ratings"
+                   else _orphans(tables[fk.table], tables[fk.parent], fk))
         parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
                      .select(F.lit(fk.table).alias("table_name"),
                              F.lit(f"foreign_key:{fk.column}").alias("rule"), "violations"))
-    parts.append(tables["ratings"].agg(
-        F.count_if(rating_out_of_range(F.col("rating"))).alias("violations"))
+    parts.append(ratings.agg(F.coalesce(F.sum("outside"), F.lit(0)).alias("violations"))
         .select(F.lit("ratings").alias("table_name"), F.lit("check:rating").alias("rule"),
                 "violations"))
     return reduce(DataFrame.unionByName, parts).select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import written_once
+
 
 def movie_tag_profiles(tags: DataFrame, taginfo: DataFrame, k: int = 5) -> DataFrame:
     """``movieid, rank, tag, users, score``: the ``k`` tags most characteristic of each movie.
@@ -17,8 +19,8 @@ def movie_tag_profiles(tags: DataFrame, taginfo: DataFrame, k: int = 5) -> DataF
              .where("tag != ''").distinct())
     # Distinct users first: repeats and busy movies shrink before the join-free counts.
     given = tags.select("movieid", "userid", "tagid").distinct().join(texts, "tagid")
-    users = (given.select("movieid", "tag", "userid").distinct()
-             .groupBy("movieid", "tag").agg(F.count("userid").alias("users")))
+    users = written_once(given.select("movieid", "tag", "userid").distinct()
+                         .groupBy("movieid", "tag").agg(F.count("userid").alias("users")), "tag-users")
     spread = users.groupBy("tag").agg(F.count(F.lit(1)).alias("movies"))
     tagged = users.select(F.count_distinct("movieid")).scalar()
     scored = users.join(spread, "tag").withColumn(
