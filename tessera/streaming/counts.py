@@ -28,9 +28,10 @@ from tessera.sources.zones import zone_bounds
 
 
 def _write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("snapshot", F.lit(batch_id).cast("bigint"))
+    """Store the snapshot of a batch in place of the last but one, so that two remain."""
+    (df.withColumns({"snapshot": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % 2)})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot").parquet(path))
+     .partitionBy("slot").parquet(path))
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema: str,
@@ -39,11 +40,11 @@ def latest_snapshot(spark: SparkSession, path: str, schema: str,
     before the first snapshot exists."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    full = spark.read.schema(schema + ", snapshot bigint").parquet(path)
+    full = spark.read.schema(schema + ", snapshot bigint, slot int").parquet(path)
     if before is not None:
         full = full.where(F.col("snapshot") < before)
     top = full.select(F.max("snapshot").alias("_top"))
-    return full.where(F.col("snapshot") == top.scalar()).drop("snapshot")
+    return full.where(F.col("snapshot") == top.scalar()).drop("snapshot", "slot")
 
 
 # --- zones ------------------------------------------------------------------------

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-
 from tessera.plans import fragmentation_sql, hotspots_sql, streams, zones_sql
 from tessera.streaming import counts, rating_fragments
+from tessera.streaming.sources import stream_table
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -105,3 +105,16 @@ def test_replayed_batches_do_not_count_twice(spark, small_dir, out_dir):
     sql = f"""WITH {fragmentation_sql.PARSED_LINES}
     SELECT line_id, range_fragment, rr_fragment AS roundrobin_fragment FROM layouts"""
     assert_same_rows(rating_fragments.fragments_by_line(spark, paths), small_dir, sql)
+
+
+def test_a_stored_folder_replays_in_several_batches(spark, small_dir, tmp_path):
+    """Five batches of one file each leave the right counts and only the last two snapshots."""
+    trips = spark.read.parquet(os.path.join(small_dir, "trips.parquet"))
+    trips.repartition(5).write.parquet(str(tmp_path / "trips.parquet"))
+    out = str(tmp_path / "out")
+    query = counts.start_cell_counts(spark, stream_table(spark, str(tmp_path), "trips", files_per_batch=1), out)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 5
+    assert_same_rows(counts.cell_counts_result(spark, out), small_dir, hotspots_sql.CELL_COUNTS_SQL)
+    stored = spark.read.parquet(os.path.join(out, "cell_counts"))
+    assert sorted(r.snapshot for r in stored.select("snapshot").distinct().collect()) == [3, 4]
