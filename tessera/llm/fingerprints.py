@@ -1,12 +1,16 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text is the weighted set of its five-word shingles, the weight being how often each
-occurs. A shingle of weight w enters as w members, (shingle, 1) to (shingle, w), so two
-texts share as many members as the lesser weights add up to. Every member falls into one of
-``BINS`` bins by its hash, and the least hash of each bin is its sample. Each sample of two
-texts together is an even draw from all their members, so the rate at which their samples
-agree, over the bins that either fills, is on average their generalised Jaccard similarity,
-however uneven the weights are. One hash a member keeps the work linear in the text.
+occurs. Each occurrence is dealt to one of ``BINS`` bins by a hash of the shingle and the
+occurrence's number, so a shingle has a weight in every bin it enters, and the lesser of two
+texts' weights is what they share there. In each bin every shingle draws one sample for its
+weight: with r and c from the gamma distribution of shape 2 and b evenly from 0 to 1, all
+fixed by the shingle's hash, it takes the step t = floor(ln(weight) / r + b) and the value
+c * exp(-r * (t - b + 1)). The least value of a bin is its sample, named by shingle and step.
+Two texts have the same sample with the generalised Jaccard similarity of their weights as
+probability, so the rate at which samples agree, over the bins that either fills, estimates
+it, however uneven the weights are. One draw for each shingle and bin, in place of one for
+each shingle and sample, keeps the work linear in the text.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from tessera.llm.words import let, words
 
 BINS = 128
 SHINGLE = 5
+BELOW_BIN = (1 << 57) - 1
 
 
 def _shingles(tokens: Column, width: int) -> Column:
@@ -28,27 +33,69 @@ def _shingles(tokens: Column, width: int) -> Column:
         F.size(tokens) > 0, F.array(F.xxhash64(tokens))).otherwise(F.array().cast("array<bigint>"))
 
 
-def _members(hashes: Column) -> Column:
-    """One hash for every occurrence: a first one keeps its own, later ones mix in their number."""
+def _runs(ordered: Column) -> Column:
+    """Where each run of equal values starts in a sorted array."""
+    return F.filter(F.transform(ordered, lambda h, i: F.when((i == 0) | (F.get(ordered, i - 1) != h), i)),
+                    lambda i: i.isNotNull())
+
+
+def _run_end(ordered: Column, starts: Column, run: Column) -> Column:
+    return F.coalesce(F.get(starts, run + 1), F.size(ordered))
+
+
+def _dealt(hashes: Column) -> Column:
+    """One key for every occurrence: the bin in the top seven bits, then a hash of shingle and bin.
+
+    The first occurrence keeps the shingle's own hash as its key; later ones are dealt to any bin.
+    """
+    def key(h: Column, number: Column) -> Column:
+        top = F.xxhash64(h, number).bitwiseAND(F.lit(~BELOW_BIN))
+        return F.when(top == h.bitwiseAND(F.lit(~BELOW_BIN)), h).otherwise(
+            top.bitwiseOR(F.xxhash64(h, top).bitwiseAND(F.lit(BELOW_BIN))))
+
     def numbered(s: Column) -> Column:
-        starts = F.filter(F.transform(s, lambda h, i: F.when((i == 0) | (F.get(s, i - 1) != h), i)),
-                          lambda i: i.isNotNull())
-        return let(starts, lambda at: F.flatten(F.transform(at, lambda i, k: F.transform(
-            F.sequence(i, F.coalesce(F.get(at, k + 1), F.size(s)) - 1),
-            lambda j: F.when(j == i, F.get(s, i)).otherwise(F.xxhash64(F.get(s, i), j - i))))))
+        return let(_runs(s), lambda at: F.flatten(F.transform(at, lambda i, k: F.transform(
+            F.sequence(i, _run_end(s, at, k) - 1),
+            lambda j: F.when(j == i, F.get(s, i)).otherwise(key(F.get(s, i), j - i))))))
 
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), hashes).otherwise(
         let(F.sort_array(hashes), numbered))
 
 
+def _even(bits: Column, shift: int, width: int) -> Column:
+    """``width`` bits of a hash as an even draw between 0 and 1, both left out."""
+    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)) + 0.5) / float(1 << width)
+
+
+def _sample(key: Column, weight: Column | None = None) -> Column:
+    """The draw of a shingle in its bin as one number: bin, value and name, from the top bits down.
+
+    A variable of the gamma distribution of shape 2 is -ln(u * v) for even draws u and v.
+    """
+    more = F.xxhash64(key)
+    exp_minus_r = _even(key, 38, 19) * _even(key, 19, 19)
+    b = _even(key, 0, 19)
+    c = -F.ln(_even(more, 40, 24) * _even(more, 16, 24))
+    step = F.lit(0) if weight is None else F.floor(b - F.ln(weight) / F.ln(exp_minus_r))
+    value = c * F.pow(exp_minus_r, step - b + 1)
+    return (F.shiftleft(F.shiftrightunsigned(key, 57), 56)
+            + F.shiftleft(F.least(value * float(1 << 34), F.lit(float((1 << 40) - 1))).cast("bigint"), 16)
+            + (more + step if weight is not None else more).bitwiseAND(F.lit(65535)))
+
+
+def _samples(keys: Column) -> Column:
+    """A draw for each different key; its weight is how often it occurs."""
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.transform(keys, lambda k: _sample(k))).otherwise(
+        let(F.sort_array(keys), lambda s: let(_runs(s), lambda at: F.transform(
+            at, lambda i, k: _sample(F.get(s, i), _run_end(s, at, k) - i)))))
+
+
 def signature(text: Column, width: int = SHINGLE) -> Column:
     """The samples of a text as an array of integers, bin * 65536 + name, one for each filled bin."""
-    members = let(let(words(text), lambda w: _shingles(w, width)), _members)
-    # Seven bits for the bin, then those that rank within it; the last 16 name the member.
-    ranked = F.sort_array(F.transform(members, lambda h: F.shiftrightunsigned(h, 1)))
-    first = let(ranked, lambda s: F.filter(s, lambda v, i: (i == 0) | (
+    keys = let(let(words(text), lambda w: _shingles(w, width)), _dealt)
+    least = let(F.sort_array(let(keys, _samples)), lambda s: F.filter(s, lambda v, i: (i == 0) | (
         F.shiftright(F.get(s, i - 1), 56) != F.shiftright(v, 56))))
-    return F.transform(first, lambda v: (F.shiftright(v, 56) * 65536 + v.bitwiseAND(F.lit(65535))).cast("int"))
+    return F.transform(least, lambda v: (F.shiftright(v, 56) * 65536 + v.bitwiseAND(F.lit(65535))).cast("int"))
 
 
 def signature_text(samples: Column) -> Column:
