@@ -15,6 +15,8 @@ each shingle and sample, keeps the work linear in the text.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,9 @@ def _run_end(ordered: Column, starts: Column, run: Column) -> Column:
     return F.coalesce(F.get(starts, run + 1), F.size(ordered))
 
 
-def _dealt(hashes: Column) -> Column:
-    """One key for every occurrence: the bin in the top seven bits, then a hash of shingle and bin.
+def _dealt(s: Column) -> Column:
+    """One key for every occurrence in a sorted array of hashes: the bin in the top seven bits,
+    then a hash of shingle and bin.
 
     The first occurrence keeps the shingle's own hash as its key; later ones are dealt to any bin.
     """
@@ -53,49 +56,59 @@ def _dealt(hashes: Column) -> Column:
         return F.when(top == h.bitwiseAND(F.lit(~BELOW_BIN)), h).otherwise(
             top.bitwiseOR(F.xxhash64(h, top).bitwiseAND(F.lit(BELOW_BIN))))
 
-    def numbered(s: Column) -> Column:
-        return let(_runs(s), lambda at: F.flatten(F.transform(at, lambda i, k: F.transform(
-            F.sequence(i, _run_end(s, at, k) - 1),
-            lambda j: F.when(j == i, F.get(s, i)).otherwise(key(F.get(s, i), j - i))))))
-
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), hashes).otherwise(
-        let(F.sort_array(hashes), numbered))
+    return let(_runs(s), lambda at: F.flatten(F.transform(at, lambda i, k: F.transform(
+        F.sequence(i, _run_end(s, at, k) - 1),
+        lambda j: F.when(j == i, F.get(s, i)).otherwise(key(F.get(s, i), j - i))))))
 
 
 def _even(bits: Column, shift: int, width: int) -> Column:
-    """``width`` bits of a hash as an even draw between 0 and 1, both left out."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)) + 0.5) / float(1 << width)
+    """``width`` bits of a hash as an even draw of an odd number below 2 ** ``width``."""
+    return F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)).bitwiseOR(F.lit(1))
 
 
 def _sample(key: Column, weight: Column | None = None) -> Column:
     """The draw of a shingle in its bin as one number: bin, value and name, from the top bits down.
 
-    A variable of the gamma distribution of shape 2 is -ln(u * v) for even draws u and v.
+    A variable of the gamma distribution of shape 2 is -ln(u * v) for u and v even between 0 and 1.
+    Without ``weight`` it is 1, which makes the step 0.
     """
     more = F.xxhash64(key)
-    exp_minus_r = _even(key, 38, 19) * _even(key, 19, 19)
-    b = _even(key, 0, 19)
-    c = -F.ln(_even(more, 40, 24) * _even(more, 16, 24))
+    exp_minus_r = _even(key, 38, 19) * _even(key, 19, 19) * F.lit(2.0 ** -38)
+    b = key.bitwiseAND(F.lit((1 << 19) - 1)) * F.lit(2.0 ** -19)
+    c = F.lit(48 * math.log(2)) - F.ln(_even(more, 40, 24) * _even(more, 16, 24))
     step = F.lit(0) if weight is None else F.floor(b - F.ln(weight) / F.ln(exp_minus_r))
-    value = c * F.pow(exp_minus_r, step - b + 1)
-    return (F.shiftleft(F.shiftrightunsigned(key, 57), 56)
-            + F.shiftleft(F.least(value * float(1 << 34), F.lit(float((1 << 40) - 1))).cast("bigint"), 16)
-            + (more + step if weight is not None else more).bitwiseAND(F.lit(65535)))
+    value = F.least(c * F.pow(exp_minus_r, step + 1.0 - b if weight is not None else 1.0 - b), F.lit(63.0))
+    return (key.bitwiseAND(F.lit(~BELOW_BIN)).bitwiseOR(
+        F.shiftleft((value * F.lit(2.0 ** 35)).cast("bigint"), 16)).bitwiseOR(
+        (more.bitwiseAND(F.lit(65535)) + step).bitwiseAND(F.lit(65535))))
+
+
+def _weighted_samples(s: Column) -> Column:
+    """Draws for a sorted array of hashes, all of shingles that occur more than once."""
+    return let(F.sort_array(_dealt(s)), lambda keys: let(_runs(keys), lambda at: F.transform(
+        at, lambda i, k: _sample(F.get(keys, i), _run_end(keys, at, k) - i))))
+
+
+def _samples(hashes: Column) -> Column:
+    """A draw for every shingle in every bin that it enters; its weight is how often it does."""
+    def split(s: Column) -> Column:
+        def alone(h: Column, i: Column) -> Column:
+            return ((i == 0) | (F.get(s, i - 1) != h)) & ((i == F.size(s) - 1) | (F.get(s, i + 1) != h))
 
+        return F.concat(F.transform(F.filter(s, alone), lambda h: _sample(h)),
+                        let(F.filter(s, lambda h, i: ~alone(h, i)), _weighted_samples))
 
-def _samples(keys: Column) -> Column:
-    """A draw for each different key; its weight is how often it occurs."""
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.transform(keys, lambda k: _sample(k))).otherwise(
-        let(F.sort_array(keys), lambda s: let(_runs(s), lambda at: F.transform(
-            at, lambda i, k: _sample(F.get(s, i), _run_end(s, at, k) - i)))))
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes),
+                  F.transform(hashes, lambda h: _sample(h))).otherwise(let(F.sort_array(hashes), split))
 
 
 def signature(text: Column, width: int = SHINGLE) -> Column:
     """The samples of a text as an array of integers, bin * 65536 + name, one for each filled bin."""
-    keys = let(let(words(text), lambda w: _shingles(w, width)), _dealt)
-    least = let(F.sort_array(let(keys, _samples)), lambda s: F.filter(s, lambda v, i: (i == 0) | (
-        F.shiftright(F.get(s, i - 1), 56) != F.shiftright(v, 56))))
-    return F.transform(least, lambda v: (F.shiftright(v, 56) * 65536 + v.bitwiseAND(F.lit(65535))).cast("int"))
+    samples = let(let(words(text), lambda w: _shingles(w, width)), _samples)
+    least = let(F.sort_array(samples), lambda s: F.filter(s, lambda v, i: (i == 0) | (
+        F.shiftright(F.get(s, i - 1), 57) != F.shiftright(v, 57))))
+    return F.transform(least, lambda v: (
+        F.shiftrightunsigned(v, 57) * 65536 + v.bitwiseAND(F.lit(65535))).cast("int"))
 
 
 def signature_text(samples: Column) -> Column:
