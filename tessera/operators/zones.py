@@ -12,9 +12,10 @@ Plan: a binned equi-join instead of a nested loop.
 
 The exploded zone table is broadcast only after counting it against
 ``broadcast_rows``; beyond that the join is a shuffle join (adaptive execution
-splits skewed bins). With a broadcast zone side the points are never shuffled;
-with a shuffled one, counting jobs first aggregate points by location on the map
-side, so a busy taxi stand becomes one row per task before the shuffle.
+splits skewed bins). With a broadcast zone side the points are never shuffled.
+
+Counts per zone don't need the pairs: ``tessera.operators.zone_counts`` makes them
+without.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geo import contains
 from tessera.operators.ordering import with_positions
-from tessera.sources.zones import zone_bounds
+from tessera.operators.zone_counts import count_by_zone
+from tessera.session import written_once
+from tessera.sources.zones import with_parsed_rectangle, zone_bounds
 
 BASE_STEP = 0.01
 MAX_BINS = 64
@@ -118,13 +121,9 @@ def points_in_zones(points: DataFrame, zones: DataFrame, **kw) -> DataFrame:
     return range_join(points, zone_bounds(zones), **kw).select("rectangle", "trip_id", "lon", "lat")
 
 
-def _located_counts(points: DataFrame, keys: list[str]) -> DataFrame:
-    return points.groupBy("lon", "lat", *keys).agg(F.count(F.lit(1)).alias("_pts"))
-
-
 def zone_point_counts(points: DataFrame, zones: DataFrame, per_zone_row: bool = True,
                       include_empty: bool = False, extra_keys: list[str] | None = None,
-                      **kw) -> DataFrame:
+                      broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Points inside each distinct rectangle text: ``rectangle, [keys...], point_count``.
 
     ``per_zone_row=True`` counts (zone row, point) pairs, so a rectangle listed twice
@@ -132,35 +131,24 @@ def zone_point_counts(points: DataFrame, zones: DataFrame, per_zone_row: bool =
     ``include_empty`` keeps rectangles with no point (count 0).
     """
     keys = list(extra_keys or [])
+    if include_empty and keys:
+        raise ValueError("include_empty needs a count per rectangle only")
     bounds = zone_bounds(zones)
-    distinct = bounds.groupBy("rectangle", "min_lon", "max_lon", "min_lat", "max_lat").agg(
-        F.count(F.lit(1)).alias("_copies"))
-    side = zone_side(distinct, **kw)
-    if side.broadcast:
-        # Points stream through a broadcast join: no shuffle of the points at all.
-        located = points.select("lon", "lat", *keys, F.lit(1).cast("bigint").alias("_pts"))
-    else:
-        # Shuffle join: collapse repeated locations (a busy taxi stand) on the map side
-        # before the points are shuffled by bin.
-        located = _located_counts(points, keys)
-    pairs = range_join(located, distinct, side=side)
-    weight = F.col("_pts") * (F.col("_copies") if per_zone_row else F.lit(1))
-    counts = pairs.groupBy("rectangle", *keys).agg(F.sum(weight).cast("bigint").alias("point_count"))
-    if include_empty:
-        if keys:
-            raise ValueError("include_empty needs a count per rectangle only")
-        counts = (distinct.select("rectangle").join(counts, "rectangle", "left")
-                  .select("rectangle", F.coalesce("point_count", F.lit(0)).cast("bigint")
-                          .alias("point_count")))
-    return counts
+    distinct = written_once(
+        bounds.groupBy("rectangle", "min_lon", "max_lon", "min_lat", "max_lat")
+        .agg(F.count(F.lit(1)).alias("_copies")).withColumn("zone", F.monotonically_increasing_id()),
+        "distinct-zones")
+    counts = count_by_zone(points, distinct.drop("rectangle", "_copies"), keys, broadcast_rows)
+    weight = F.col("_copies") if per_zone_row else F.lit(1)
+    return (distinct.join(counts, "zone", "left" if include_empty else "inner")
+            .select("rectangle", *keys,
+                    F.coalesce(F.col("n") * weight, F.lit(0)).cast("bigint").alias("point_count")))
 
 
 def by_corners(counts: DataFrame) -> DataFrame:
     """``position, rectangle, point_count`` ordered by the stored corners x1, y1, x2,
     y2 descending, ties by rectangle text."""
-    parsed = zone_bounds(counts.select("rectangle").distinct()).select(
-        "rectangle", "x1", "y1", "x2", "y2").dropDuplicates(["rectangle"])
-    rows = counts.join(parsed, "rectangle")
+    rows = with_parsed_rectangle(counts).where("parses").drop("parses")
     order = [F.col("x1").desc(), F.col("y1").desc(), F.col("x2").desc(), F.col("y2").desc(),
              F.col("rectangle").asc()]
     numbered = with_positions(rows, order).rows

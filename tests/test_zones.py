@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from tessera.operators import zone_counts
 from tessera.operators import zones as zn
 from tessera.plans import zones as plans
 from tessera.plans import zones_sql as sql
@@ -96,3 +98,35 @@ def test_hot_zones_orders_and_options(spark):
         points, zones, dedupe_zones=True, include_empty=True).collect()}
     assert every == {"0,0,1,1": 1, "2,2,3,3": 1, "5,5,6,6": 0}
     assert zn.distinct_zones(zones).count() == 3
+
+
+def _overlapping(spark):
+    """Made-up pickups and overlapping zones, with shared longitudes, edges on points and one far-off zone."""
+    rng = np.random.default_rng(5)
+    points = np.concatenate([rng.integers(0, 40, (700, 2)) / 8, rng.normal(2, .3, (500, 2)), np.full((60, 2), 2.0)])
+    corners = np.concatenate([rng.integers(0, 40, (60, 4)) / 8, [[-170, -80, 170, 80], [50, 50, 51, 51]]])
+    trips = spark.createDataFrame([(i, f"2015-01-{i % 7 + 1:02} {i % 5:02}:00:00", f"({x!r},{y!r})") for i, (x, y) in enumerate(points.tolist())],
+                                  "trip_id long, pickup_time string, pickup_point string")
+    zones = spark.createDataFrame([(",".join(map(str, c)),) for c in corners.tolist()], "rectangle string")
+    inside = {",".join(map(str, c)): [i for i, (x, y) in enumerate(points.tolist())
+                                      if min(c[0], c[2]) <= x <= max(c[0], c[2]) and min(c[1], c[3]) <= y <= max(c[1], c[3])]
+              for c in corners.tolist()}
+    return trips, zones, inside
+
+
+@pytest.fixture()
+def no_pairs(monkeypatch):
+    """Small pieces, and no join that makes a row for each zone and point."""
+    def fail(*args, **kwargs):
+        raise AssertionError("pairs of zones and points were made")
+
+    monkeypatch.setattr(zn, "range_join", fail)
+    monkeypatch.setattr(zone_counts, "PIECE_BITS", 6)
+    monkeypatch.setattr(zone_counts, "ZONES", 25)
+
+
+def test_zones_by_corners_are_counted_without_pairs(spark, no_pairs):
+    trips, zones, inside = _overlapping(spark)
+    rows = zn.by_corners(plans.hot_zone_counts(trips, zones)).orderBy("position").collect()
+    expected = sorted((r for r in inside if inside[r]), key=lambda r: [-float(v) for v in r.split(",")])
+    assert [tuple(r) for r in rows] == [(i, r, len(inside[r])) for i, r in enumerate(expected, 1)]
