@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,7 @@ from tessera.operators import zone_counts
 from tessera.operators import zones as zn
 from tessera.plans import zones as plans
 from tessera.plans import zones_sql as sql
+from tessera.sources.trips import parse_trips
 from tessera.sources.zones import zone_bounds
 from tests.oracle import assert_same_rows
 
@@ -130,3 +133,10 @@ def test_zones_by_corners_are_counted_without_pairs(spark, no_pairs):
     rows = zn.by_corners(plans.hot_zone_counts(trips, zones)).orderBy("position").collect()
     expected = sorted((r for r in inside if inside[r]), key=lambda r: [-float(v) for v in r.split(",")])
     assert [tuple(r) for r in rows] == [(i, r, len(inside[r])) for i, r in enumerate(expected, 1)]
+
+
+def test_daily_counts_are_made_without_pairs(spark, no_pairs):
+    trips, zones, inside = _overlapping(spark)
+    rows = zn.zone_point_counts(parse_trips(trips), zones, per_zone_row=False, extra_keys=["day_of_month"]).collect()
+    assert {(r.rectangle, r.day_of_month): r.point_count for r in rows} == Counter((z, i % 7 + 1) for z in inside for i in inside[z])
+    assert len(rows) == len({(r.rectangle, r.day_of_month) for r in rows})
