@@ -76,6 +76,22 @@ def test_a_user_who_likes_everything(spark, tmp_path):
     assert_same_rows(similarity.similar_movies(table, part=8), str(tmp_path), movies_sql.SIMILAR_MOVIES_SQL)
 
 
+def test_pairs_of_the_keenest_user_alone_are_not_made(spark, monkeypatch):
+    """Made-up ratings: one user likes 400 movies, three others like the first five."""
+    made, common_users = [], similarity.common_users
+
+    def counted(*args):
+        made.append(common_users(*args))
+        return made[-1]
+
+    monkeypatch.setattr(similarity, "common_users", counted)
+    rows = [(1, m, 5, 7) for m in range(400)] + [(u, m, 4, 7) for u in (2, 3, 4) for m in range(5)] + [(9 + m, m, 5, 7) for m in range(400)]
+    table = spark.createDataFrame(rows, "userid bigint, movieid bigint, rating int, timestamp bigint")
+    found = similarity.similar_movies(table).collect()
+    assert {(r.movieid, r.similar_movieid, r.common_users, r.similarity) for r in found} == {(a, b, 4, 4 / 6) for a in range(5) for b in range(5) if a != b}
+    assert made[0].count() == 10
+
+
 def nearest(rows, k=5):
     """Competitors of every business by comparing it with all others."""
     known = {i: (lat, lon, {c for c in cats or [] if c is not None}) for i, lat, lon, cats in rows if lat is not None and lon is not None}
