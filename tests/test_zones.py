@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import zone_counts
 from tessera.operators import zones as zn
@@ -140,3 +141,10 @@ def test_daily_counts_are_made_without_pairs(spark, no_pairs):
     rows = zn.zone_point_counts(parse_trips(trips), zones, per_zone_row=False, extra_keys=["day_of_month"]).collect()
     assert {(r.rectangle, r.day_of_month): r.point_count for r in rows} == Counter((z, i % 7 + 1) for z in inside for i in inside[z])
     assert len(rows) == len({(r.rectangle, r.day_of_month) for r in rows})
+
+
+def test_hourly_counts_are_made_without_pairs(spark, no_pairs):
+    trips, zones, inside = _overlapping(spark)
+    pickups = parse_trips(trips).withColumn("hour", F.hour("pickup_ts"))
+    rows = zn.zone_point_counts(pickups, zones, per_zone_row=False, extra_keys=["hour", "day_of_month"]).collect()
+    assert {(r.rectangle, r.hour, r.day_of_month): r.point_count for r in rows} == Counter((z, i % 5, i % 7 + 1) for z in inside for i in inside[z])
