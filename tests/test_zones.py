@@ -148,3 +148,9 @@ def test_hourly_counts_are_made_without_pairs(spark, no_pairs):
     pickups = parse_trips(trips).withColumn("hour", F.hour("pickup_ts"))
     rows = zn.zone_point_counts(pickups, zones, per_zone_row=False, extra_keys=["hour", "day_of_month"]).collect()
     assert {(r.rectangle, r.hour, r.day_of_month): r.point_count for r in rows} == Counter((z, i % 5, i % 7 + 1) for z in inside for i in inside[z])
+
+
+def test_written_counts_are_made_without_pairs(spark, no_pairs, out_dir):
+    trips, zones, inside = _overlapping(spark)
+    rows = plans.run_hot_zone_analysis(spark, trips, zones.unionByName(zones), out_dir).collect()
+    assert [tuple(r) for r in rows] == [(z, 2 * len(inside[z])) for z in sorted(inside) if inside[z]]
