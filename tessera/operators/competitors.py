@@ -1,107 +1,154 @@
 """The nearest other businesses that share a category: a nearest-neighbour join.
 
 Places are points on the unit sphere in space, so neither the date line nor the poles need
-care, and straight distances order them as great-circle ones do. For each category a tree of
-cubes, halved at every level, holds how many businesses each cube has. The smallest cube
-around a place with enough of them bounds how far the search must go; the cubes within that
-bound are split, and the bound tightened, until few businesses are left to compare. A busy
-district is therefore never compared whole with the places around it.
+care, and straight distances order them as great-circle ones do. The businesses of each
+category are sorted along a curve that keeps near places together, and cut into pieces. Those
+next to a business on the curve bound how far its search must go, so it visits its own piece
+and only those others that come within that bound. A task compares the visitors of a piece
+with its businesses, block by block.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import haversine_miles
 from tessera.session import written_once
 
-LEVELS = 20  # the smallest cubes have sides of about 40 feet
-COMPARED = 200  # businesses left for a place before the search looks at each
-MARGIN = 1e-9  # for rounding, as a share of the sphere's radius
-AXES = ("x", "y", "z")
+PIECE_BITS = 15  # a piece has up to 2 ** PIECE_BITS rows
+COMPARED = 32  # rows of a block, compared at once
+MARGIN = 1e-12  # for rounding, as a share of the sphere's radius
+AXES = ["x", "y", "z"]
 
 
-def _cube(axis: str, level: Column | int) -> Column:
-    """The cube's number along an axis, from that of the smallest cubes."""
-    return F.call_function("shiftright", F.col(f"i{axis}"), LEVELS - (F.lit(level) if isinstance(level, int) else level)).alias(f"c{axis}")
+def _spread_bits(number: Column) -> Column:
+    """The 20 bits of a number, two zeros before each."""
+    for shift, mask in ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F),
+                        (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249)):
+        number = number.bitwiseOR(F.shiftleft(number, shift)).bitwiseAND(F.lit(mask))
+    return number
 
 
-def _offered(businesses: DataFrame) -> DataFrame:
-    """``category, business_id, latitude, longitude``, once for each category of a business."""
-    known = (businesses.where("latitude IS NOT NULL AND longitude IS NOT NULL")
-             .select("business_id", "latitude", "longitude", "categories").dropDuplicates(["business_id"]))
-    return (known.select("business_id", "latitude", "longitude", F.explode(F.array_distinct("categories")).alias("category"))
-            .where("category IS NOT NULL"))
-
-
-def _places(offered: DataFrame, k: int) -> DataFrame:
-    """One row for each category and location, with its first ``k + 1`` businesses.
+def _offered(businesses: DataFrame, k: int) -> DataFrame:
+    """One row for each category of a business, with its place in space and on the curve.
 
-    Later ones at the same spot can't be among the ``k`` nearest of any business.
+    ``spare`` marks those after the first ``k + 1`` at their spot: they can't be among the ``k``
+    nearest of any business, and their own nearest are at the same spot.
     """
+    known = (businesses.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+             .select("business_id", "latitude", "longitude", "categories").dropDuplicates(["business_id"]))
     here = Window.partitionBy("category", "latitude", "longitude").orderBy("business_id")
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    places = (offered.withColumn("_nth", F.row_number().over(here)).where(F.col("_nth") <= k + 1)
-              .groupBy("category", "latitude", "longitude").agg(F.sort_array(F.collect_list("business_id")).alias("ids"))
-              .withColumns({"place": F.monotonically_increasing_id(), "n": F.size("ids"),
-                            "x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}))
-    numbers = {f"i{a}": F.least(F.floor((F.col(a) + 1) * 2 ** (LEVELS - 1)), F.lit(2 ** LEVELS - 1)).cast("int") for a in AXES}
-    return written_once(places.withColumns(numbers), "places")
+    numbers = [F.least(F.floor((F.col(a) + 1) * 2 ** 19), F.lit(2 ** 20 - 1)).cast("bigint") for a in AXES]
+    codes = [F.shiftleft(_spread_bits(number), i) for i, number in enumerate(numbers)]
+    return (known.select("business_id", "latitude", "longitude", F.explode(F.array_distinct("categories")).alias("category"))
+            .where("category IS NOT NULL").withColumn("spare", F.row_number().over(here) > k + 1)
+            .withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+            .withColumn("curve", codes[0].bitwiseOR(codes[1]).bitwiseOR(codes[2])))
 
 
-def _at_levels(places: DataFrame, levels: list[int], *columns: Column | str) -> DataFrame:
-    """The places with the cubes they lie in, one row for each of ``levels``."""
-    return (places.withColumn("level", F.explode(F.array(*map(F.lit, levels))))
-            .select("category", "level", *[_cube(a, F.col("level")) for a in AXES], *columns))
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return zip([0, *cuts], [*cuts, len(values)]) if len(values) else iter(())
 
 
-def _pruned(near: DataFrame, k: int) -> DataFrame:
-    """``near`` without cubes that are farther from their place than ``k + 1`` businesses.
+def reaches(categories: np.ndarray, spots: np.ndarray, k: int) -> np.ndarray:
+    """A distance from each row within which ``k + 1`` rows of its category lie, itself included.
 
-    ``many`` tells whether the cubes left to a place should be split.
+    Rows are sorted by category and along the curve, and compared in blocks. 4 (more than the
+    sphere's diameter) stands for too few rows.
+    """
+    reach = np.full(len(spots), 4.0)
+    for start, end in _runs(categories):
+        if (size := min(2 * max(COMPARED, k + 1), end - start)) > k:
+            rows = np.minimum(np.arange(start, end, size), end - size)[:, None] + np.arange(size)
+            block = spots[rows]
+            squares = sum((block[:, :, None, a] - block[:, None, :, a]) ** 2 for a in range(3))
+            reach[rows] = np.sqrt(np.partition(squares, k, axis=2)[:, :, k])
+    return reach
+
+
+def _pieces(offered: DataFrame, k: int) -> DataFrame:
+    """``offered`` in pieces, each row with its number ``at`` on the curve and its ``reach``."""
+    def with_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = reaches(pd.factorize(rows["category"])[0], rows[AXES].to_numpy(), k)
+            yield rows.assign(reach=np.where(rows["spare"], 0.0, found + MARGIN))
+
+    order = ["category", "curve", "latitude", "longitude", "business_id"]
+    placed = (offered.repartitionByRange(*order).sortWithinPartitions(*order).drop("curve"))
+    return written_once(placed.mapInPandas(with_reach, placed.withColumn("reach", F.lit(0.0)).schema)
+                        .withColumn("at", F.monotonically_increasing_id())
+                        .withColumn("piece", F.shiftright("at", PIECE_BITS)), "pieces")
+
+
+def _visitors(pieces: DataFrame) -> DataFrame:
+    """Each row once for every piece with businesses of its category within its reach: ``visited``."""
+    boxes = (pieces.where("NOT spare").groupBy("category", F.col("piece").alias("visited"))
+             .agg(*[f(a).alias(f"{n}_{a}") for a in AXES for n, f in (("low", F.min), ("high", F.max))]))
+    searched = (pieces.groupBy("category", "piece")
+                .agg(*[F.min(F.col(a) - F.col("reach")).alias(f"from_{a}") for a in AXES],
+                     *[F.max(F.col(a) + F.col("reach")).alias(f"to_{a}") for a in AXES]))
+    near = (searched.join(boxes, "category").where(" AND ".join(f"from_{a} <= high_{a} AND to_{a} >= low_{a}" for a in AXES))
+            .select("category", "piece", *boxes.columns[1:]))
+    gaps = [F.pow(F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)), 2) for a in AXES]
+    return (pieces.join(near, ["category", "piece"]).where(F.sqrt(gaps[0] + gaps[1] + gaps[2]) <= F.col("reach"))
+            .select("visited", "at", "category", "business_id", "latitude", "longitude", *AXES, "reach"))
+
+
+def nearest_rows(spots: np.ndarray, visitors: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a visitor and a spot that is within its reach and among its ``k + 1`` nearest, ties included.
+
+    Both are sorted along the curve, so the rows of a block lie close together.
     """
-    side = 2 / F.pow(F.lit(2.0), F.col("level"))
-    inner, outer = [], []
-    for axis in AXES:
-        low = F.col(f"c{axis}") * side - 1 - F.col(axis)
-        inner.append(F.pow(F.greatest(low, -low - side, F.lit(0.0)), 2))
-        outer.append(F.pow(F.greatest(F.abs(low), F.abs(low + side)), 2))
-    place = Window.partitionBy("place")
-    nearer = F.sum("n").over(place.orderBy("outer").rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return (near.withColumns({"inner": F.sqrt(sum(inner, F.lit(0.0))), "outer": F.sqrt(sum(outer, F.lit(0.0)))}).where(F.col("inner") <= F.col("reach") + MARGIN)
-            .withColumn("enough", F.when(nearer > k, F.col("outer")))
-            .withColumn("reach", F.least("reach", F.min("enough").over(place)))
-            .where(F.col("inner") <= F.col("reach") + MARGIN)
-            .withColumn("many", (F.sum("n").over(place) > COMPARED) & (F.col("level") < LEVELS))
-            .drop("inner", "outer", "enough"))
-
-
-def _cubes_to_search(places: DataFrame, k: int) -> DataFrame:
-    """``place, category, level`` and the cubes that hold the ``k + 1`` businesses nearest to each place."""
-    cube = ["category", "level", "cx", "cy", "cz"]
-    cubes = written_once(_at_levels(places, list(range(LEVELS + 1)), "n").groupBy(*cube).agg(F.sum("n").alias("n")), "cubes")
-    start = (_at_levels(places, list(range(LEVELS + 1)), "place").join(cubes.where(F.col("n") > k), cube)
-             .groupBy("place").agg(F.max("level").alias("own")))
-    # Neighbours one level above the own cube are wider than its diagonal.
-    shifts = F.array(*[F.struct(*[F.lit(d).alias(a) for a, d in zip(AXES, (i, j, h))]) for i in (-1, 0, 1) for j in (-1, 0, 1) for h in (-1, 0, 1)])
-    searched = (places.join(start, "place", "left").withColumn("level", F.greatest(F.coalesce("own", F.lit(0)) - 1, F.lit(0)))
-                .withColumn("reach", F.when(F.col("own").isNull(), 4.0).otherwise(3 ** 0.5 * 2 / F.pow(F.lit(2.0), F.col("own"))))
-                .withColumn("_shift", F.explode(shifts))
-                .select("place", "category", *AXES, "reach", "level",
-                        *[(_cube(a, F.col("level")) + F.col(f"_shift.{a}")).alias(f"c{a}") for a in AXES]))
-    near, found = searched.join(cubes, cube), []
-    while True:
-        near = written_once(_pruned(near, k), "search")
-        found.append(near.where("NOT many").select("place", *cube))
-        if near.where("many").isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        parents = cubes.select("category", (F.col("level") - 1).alias("level"), *[F.shiftright(f"c{a}", 1).alias(f"c{a}") for a in AXES],
-                               F.struct("cx", "cy", "cz", "n").alias("child"))
-        near = (near.where("many").drop("n", "many").join(parents, cube)
-                .select("place", "category", *AXES, "reach", (F.col("level") + 1).alias("level"), "child.*"))
+    starts = np.arange(0, len(spots), COMPARED)
+    low, high = np.minimum.reduceat(spots, starts), np.maximum.reduceat(spots, starts)
+    found = []
+    for first in range(0, len(visitors), COMPARED):
+        block, limit = visitors[first:first + COMPARED], reach[first:first + COMPARED]
+        gap = np.maximum(np.maximum(low - block.max(axis=0), block.min(axis=0) - high), 0)
+        near = starts[(gap * gap).sum(axis=1) <= limit.max() ** 2]
+        rows = (near[:, None] + np.arange(COMPARED)).ravel()
+        rows = rows[rows < len(spots)]
+        there = spots[rows]
+        distance = np.sqrt(sum((block[:, a, None] - there[:, a]) ** 2 for a in range(3)))
+        if len(rows) > k:
+            limit = np.minimum(limit, np.partition(distance, k, axis=1)[:, k] + MARGIN)
+        visitor, row = np.nonzero(distance <= limit[:, None])
+        found.append((visitor + first, rows[row]))
+    return np.concatenate([v for v, _ in found]), np.concatenate([r for _, r in found])
+
+
+def _compared(visitors: DataFrame, pieces: DataFrame, k: int) -> DataFrame:
+    """``business_id, latitude, longitude, competitor_id, there_latitude, there_longitude`` of near businesses."""
+    def compare(here: pa.Table, there: pa.Table) -> pa.Table:
+        here, there = here.sort_by("at"), there.sort_by("at")
+        spots, visits = (np.column_stack([t[a].to_numpy() for a in AXES]) for t in (there, here))
+        reach, offers = here["reach"].to_numpy(), {}
+        names = there["category"].to_numpy()
+        for start, end in _runs(names):
+            offers[names[start]] = start, end
+        names, pairs = here["category"].to_numpy(), [(np.zeros(0, int), np.zeros(0, int))]
+        for start, end in _runs(names):
+            if names[start] in offers:
+                first, last = offers[names[start]]
+                visitor, row = nearest_rows(spots[first:last], visits[start:end], reach[start:end], k)
+                pairs.append((visitor + start, row + first))
+        visitor, row = (np.concatenate(side) for side in zip(*pairs))
+        ours, theirs = (t.select(["business_id", "latitude", "longitude"]).take(pa.array(i)) for t, i in ((here, visitor), (there, row)))
+        return pa.table([*ours.columns, *theirs.columns], names=[*ours.column_names, "competitor_id", "there_latitude", "there_longitude"])
+
+    columns = ["piece", "at", "category", "business_id", "latitude", "longitude", *AXES]
+    there = pieces.where("NOT spare").select(columns).toDF(*columns)  # new columns: both sides come from one table
+    return visitors.groupBy("visited").cogroup(there.groupBy("piece")).applyInArrow(
+        compare, "business_id string, latitude double, longitude double, competitor_id string, there_latitude double, there_longitude double")
 
 
 def nearest_competitors(businesses: DataFrame, k: int = 5) -> DataFrame:
@@ -111,20 +158,11 @@ def nearest_competitors(businesses: DataFrame, k: int = 5) -> DataFrame:
     are null categories. Competitors at one spot go by business_id. A business with fewer
     competitors has fewer rows.
     """
-    offered = written_once(_offered(businesses), "offered")
-    places = _places(offered, k)
-    cubes = written_once(_cubes_to_search(places, k), "cubes-to-search")
-    levels = [r.level for r in cubes.select("level").distinct().collect()] or [0]
-    there = _at_levels(places, levels, "ids", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    distance = haversine_miles(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
-    by_distance = Window.partitionBy("place").orderBy("distance_miles", "competitor_id")
-    nearest = (cubes.join(there, ["category", "level", "cx", "cy", "cz"]).drop("category")
-               .join(places.select("place", "category", "latitude", "longitude"), "place")
-               .select("place", "category", "latitude", "longitude", distance.alias("distance_miles"), F.explode("ids").alias("competitor_id"))
-               .withColumn("_nth", F.row_number().over(by_distance)).where(F.col("_nth") <= k + 1)
-               .groupBy("category", "latitude", "longitude").agg(F.collect_list(F.struct("competitor_id", "distance_miles")).alias("near")))
-    rivals = (offered.join(nearest, ["category", "latitude", "longitude"]).select("business_id", F.inline("near"))
-              .where("competitor_id != business_id").groupBy("business_id", "competitor_id").agg(F.min("distance_miles").alias("distance_miles")))
+    pieces = _pieces(_offered(businesses, k), k)
+    distance = haversine_miles(*map(F.col, ("latitude", "longitude", "there_latitude", "there_longitude")))
+    rivals = (_compared(_visitors(pieces), pieces, k).where("competitor_id != business_id")
+              .select("business_id", "competitor_id", distance.alias("distance_miles")))
+    # A rival found in several categories has the same distance in each, and so one rank.
     order = Window.partitionBy("business_id").orderBy("distance_miles", "competitor_id")
-    return (rivals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("business_id", "rank", "competitor_id", "distance_miles"))
+    return (rivals.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
+            .dropDuplicates(["business_id", "rank"]).select("business_id", "rank", "competitor_id", "distance_miles"))

@@ -134,6 +134,20 @@ def test_nearest_competitors(spark, monkeypatch, compared):
             assert got == other or known[got][:2] != known[other][:2]
 
 
+def test_search_visits_few_pieces(spark, monkeypatch):
+    """Made-up places of one category in many pieces: each is compared with those of near pieces only."""
+    monkeypatch.setattr(competitors, "PIECE_BITS", 6)
+    rng = random.Random(3)
+    rows = [(f"b{n:04}", rng.uniform(30, 45), rng.uniform(-120, -80), ["A"]) for n in range(3000)]
+    table = spark.createDataFrame(rows, "business_id string, latitude double, longitude double, categories array<string>")
+    pieces = competitors._pieces(competitors._offered(table, 5), 5)
+    assert pieces.select("piece").distinct().count() > 40
+    assert 3000 <= competitors._visitors(pieces).count() < 5 * 3000
+    found = {(r.business_id, r.rank): r.distance_miles for r in competitors.nearest_competitors(table).collect()}
+    _, expected = nearest(rows)
+    assert found == pytest.approx({(i, n): d for i, others in expected.items() for n, (d, _) in enumerate(others, 1)}, abs=1e-4)
+
+
 def test_nearest_competitors_of_stored_businesses(spark, odd_dir):
     result = places.nearest_competitors(spark, odd_dir)
     assert result.count() > 0 and result.where("business_id = competitor_id").isEmpty()
