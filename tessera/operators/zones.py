@@ -128,7 +128,8 @@ def zone_point_counts(points: DataFrame, zones: DataFrame, per_zone_row: bool =
 
     ``per_zone_row=True`` counts (zone row, point) pairs, so a rectangle listed twice
     counts twice; ``False`` counts points once per distinct rectangle.
-    ``include_empty`` keeps rectangles with no point (count 0).
+    ``include_empty`` keeps rectangles with no point (count 0). The distinct rectangles
+    are broadcast to their counts if they are at most ``broadcast_rows``.
     """
     keys = list(extra_keys or [])
     if include_empty and keys:
@@ -138,8 +139,10 @@ def zone_point_counts(points: DataFrame, zones: DataFrame, per_zone_row: bool =
         bounds.groupBy("rectangle", "min_lon", "max_lon", "min_lat", "max_lat")
         .agg(F.count(F.lit(1)).alias("_copies")).withColumn("zone", F.monotonically_increasing_id()),
         "distinct-zones")
-    counts = count_by_zone(points, distinct.drop("rectangle", "_copies"), keys, broadcast_rows)
+    counts = count_by_zone(points, distinct.drop("rectangle", "_copies"), keys)
     weight = F.col("_copies") if per_zone_row else F.lit(1)
+    if not include_empty and distinct.count() <= broadcast_rows:
+        distinct = F.broadcast(distinct)
     return (distinct.join(counts, "zone", "left" if include_empty else "inner")
             .select("rectangle", *keys,
                     F.coalesce(F.col("n") * weight, F.lit(0)).cast("bigint").alias("point_count")))

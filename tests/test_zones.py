@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,12 @@ def test_written_counts_are_made_without_pairs(spark, no_pairs, out_dir):
     trips, zones, inside = _overlapping(spark)
     rows = plans.run_hot_zone_analysis(spark, trips, zones.unionByName(zones), out_dir).collect()
     assert [tuple(r) for r in rows] == [(z, 2 * len(inside[z])) for z in sorted(inside) if inside[z]]
+
+
+def test_zones_are_counted_in_few_places():
+    """However many pieces a zone spans, only those with its edges are searched point by point."""
+    cuts = np.array([[i, i, i + .9] for i in range(1000)]).T
+    zones = pd.DataFrame([(1, .5, 998.5, .5, 998.5), (2, 3.1, 3.2, 0, 999), (3, 5.95, 5.97, 0, 9), (4, 2, 3, 7, 8)],
+                         columns=["zone", "min_lon", "max_lon", "min_lat", "max_lat"])
+    places = zone_counts.places_to_count(zones, cuts, cuts, 1)
+    assert places.groupby("zone").size().to_dict() == {1: 5, 2: 1, 4: 2}
