@@ -18,7 +18,7 @@ from tessera.functions.text import DECIMAL_BODY, computed_once
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 # Two decimal numbers separated by one comma, spaces around each allowed; it is
 # matched after every '(' and ')' has been removed.
-POINT_PATTERN = rf"^ *({DECIMAL_BODY}) *, *({DECIMAL_BODY}) *\z"
+POINT_PATTERN = rf"^ *{DECIMAL_BODY} *, *{DECIMAL_BODY} *\z"
 
 
 def trips_from_lines(lines: DataFrame) -> DataFrame:
@@ -45,13 +45,13 @@ def parse_wall_clock(text: Column) -> Column:
 def parse_point(text: Column) -> tuple[Column, Column]:
     """``(lon,lat)`` text as two doubles; both null unless the text is valid.
 
-    One anchored pattern both validates the text and captures the two numbers, so
-    each row is matched a fixed, small number of times.
+    One anchored pattern validates the text, once for each row; the numbers are then the
+    parts before and after its only comma.
     """
     bare = F.translate(text, "()", "")
     ok = bare.rlike(POINT_PATTERN)
-    lon = F.regexp_extract(bare, POINT_PATTERN, 1).cast("double")
-    lat = F.regexp_extract(bare, POINT_PATTERN, 2).cast("double")
+    lon = F.substring_index(bare, ",", 1).try_cast("double")
+    lat = F.substring_index(bare, ",", -1).try_cast("double")
     return F.when(ok, lon), F.when(ok, lat)
 
 

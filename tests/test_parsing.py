@@ -13,7 +13,7 @@ from tessera.operators import hotspots as hs
 from tessera.operators.fragments import range_assign
 from tessera.operators.ordering import with_positions
 from tessera.sources import rating_feed
-from tessera.sources.trips import parse_trips, trip_rejects
+from tessera.sources.trips import parse_trips, trip_rejects, valid_points
 from tessera.sources.zones import zone_bounds
 
 
@@ -108,3 +108,11 @@ def test_positions_with_many_partitions(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
     got = {r.k: r.position for r in with_positions(df, ["k"], partitions=200).rows.collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
+
+
+def test_points_are_matched_once(spark):
+    """A match only tells whether a text is a point; its numbers are cut out without another, with the signs, spaces and bare dots that are allowed."""
+    table = spark.createDataFrame([(1, "( -73.5 , +40. )"), (2, "(.5,1)"), (3, "(1,2,3)"), (4, "(1e3,2)"), (5, "(,)")], "trip_id long, pickup_point string")
+    points = valid_points(table)
+    assert [tuple(r) for r in points.orderBy("trip_id").collect()] == [(1, -73.5, 40.0), (2, 0.5, 1.0)]
+    assert "regexp_extract" not in points._jdf.queryExecution().optimizedPlan().toString()
