@@ -34,38 +34,33 @@ def trips_from_lines(lines: DataFrame) -> DataFrame:
 def parse_wall_clock(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as ``timestamp_ntz``; null for any other text or an
     impossible date or time (month 13, 30 February, hour 24)."""
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
-    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
-                                  part(15, 2), F.substring(text, 18, 2).cast("decimal(8,6)"))
-    return F.when(text.rlike(TIME_PATTERN), ts)
 
+def _located(trips: DataFrame, keep: list[str], point_col: str = "pickup_point",
+             more: dict[str, Column] | None = None) -> DataFrame:
+    """``keep``, the expressions in ``more``, and ``lon, lat`` of the ``(lon,lat)`` text in
+    ``point_col`` (both null unless it is valid).
 
-def parse_point(text: Column) -> tuple[Column, Column]:
-    """``(lon,lat)`` text as two doubles; both null unless the text is valid.
-
-    One anchored pattern validates the text, once for each row; the numbers are then the
-    parts before and after its only comma.
+    The text without brackets is a column of its own, and so is the valid text: each row is
+    stripped and matched once, and the numbers are the parts before and after its only comma.
     """
-    bare = F.translate(text, "()", "")
-    ok = bare.rlike(POINT_PATTERN)
-    lon = F.substring_index(bare, ",", 1).try_cast("double")
-    lat = F.substring_index(bare, ",", -1).try_cast("double")
-    return F.when(ok, lon), F.when(ok, lat)
+    bare, point = F.col("_bare"), F.col("_point")
+    matched = (trips.withColumn("_bare", F.replace(F.replace(point_col, F.lit("(")), F.lit(")")))
+               .withColumn("_point", F.when(bare.rlike(POINT_PATTERN), bare)))
+    return computed_once(matched, keep, {
+        **(more or {}), "lon": F.substring_index(point, ",", 1).try_cast("double"),
+        "lat": F.substring_index(point, ",", -1).try_cast("double")})
 
 
 def with_parsed_pickup(trips: DataFrame) -> DataFrame:
     """``trip_id, pickup_ts, lon, lat`` for each trip row (null where invalid)."""
-    lon, lat = parse_point(F.col("pickup_point"))
-    return computed_once(trips, ["trip_id"], {
-        "pickup_ts": parse_wall_clock(F.col("pickup_time")), "lon": lon, "lat": lat})
+    return _located(trips, ["trip_id"], more={"pickup_ts": parse_wall_clock(F.col("pickup_time"))})
 
 
 def with_coordinates(df: DataFrame, point_col: str = "pickup_point") -> DataFrame:
     """Add ``lon, lat`` parsed from ``(lon,lat)`` text (null where invalid)."""
-    lon, lat = parse_point(F.col(point_col))
-    return computed_once(df, df.columns, {"lon": lon, "lat": lat})
+    return _located(df, df.columns, point_col)
 
 
 def with_calendar(df: DataFrame, ts_col: str = "pickup_ts") -> DataFrame:
@@ -98,6 +93,4 @@ def trip_rejects(trips: DataFrame) -> DataFrame:
 
 def valid_points(trips: DataFrame) -> DataFrame:
     """``trip_id, lon, lat`` of every row with a valid pickup point (time ignored)."""
-    lon, lat = parse_point(F.col("pickup_point"))
-    return computed_once(trips, ["trip_id"], {"lon": lon, "lat": lat}).where(
-        F.col("lon").isNotNull())
+    return _located(trips, ["trip_id"]).where(F.col("lon").isNotNull())

@@ -13,7 +13,7 @@ from tessera.operators import hotspots as hs
 from tessera.operators.fragments import range_assign
 from tessera.operators.ordering import with_positions
 from tessera.sources import rating_feed
-from tessera.sources.trips import parse_trips, trip_rejects, valid_points
+from tessera.sources.trips import POINT_PATTERN, parse_trips, trip_rejects, valid_points
 from tessera.sources.zones import zone_bounds
 
 
@@ -116,3 +116,13 @@ def test_points_are_matched_once(spark):
     points = valid_points(table)
     assert [tuple(r) for r in points.orderBy("trip_id").collect()] == [(1, -73.5, 40.0), (2, 0.5, 1.0)]
     assert "regexp_extract" not in points._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_point_texts_are_stripped_and_matched_once(spark):
+    """Each row's point is matched once, whether its time is read as well or not."""
+    table = spark.createDataFrame([(1, "2011-05-02 10:00:00", "((-73.5,40))"), (2, "2011-05-02 10:00:00", None)],
+                                  "trip_id long, pickup_time string, pickup_point string")
+    for points in (valid_points(table), parse_trips(table)):
+        assert [(r.trip_id, r.lon, r.lat) for r in points.collect()] == [(1, -73.5, 40.0)]
+        plan = points._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(POINT_PATTERN) == 1 and plan.count("pickup_point#") == 2  # where it is stripped, and in the table
