@@ -5,6 +5,8 @@ Plan: a binned equi-join instead of a nested loop.
 * Every zone gets a level ``L`` so that it covers at most ``max_bins`` (at least
   9) square bins of side ``base_step * 2**L``; it is exploded over exactly those
   bins.
+* The zones of a bin are packed into lists of at most ``2 ** LIST_BITS``, so a point
+  looks its bin up once and not once for each zone there.
 * Every point gets one bin per level in use (the levels are a short list read
   from the zones), and the two sides are equi-joined on ``(level, bx, by)``.
 * The exact inclusive containment test runs on the joined pairs. A zone lives at
@@ -35,6 +37,7 @@ BASE_STEP = 0.01
 MAX_BINS = 64
 MAX_LEVEL = 1000
 BROADCAST_ROWS = 2_000_000
+LIST_BITS = 12  # a list has up to 2 ** LIST_BITS zones of a bin
 
 
 def _bin(v: Column, level: Column | int, base_step: float) -> Column:
@@ -78,7 +81,8 @@ def _point_bins(points: DataFrame, levels: list[int], base_step: float) -> DataF
 
 @dataclass
 class ZoneSide:
-    """The exploded zone table, the bin levels in use, and whether it is broadcast."""
+    """The zones listed by bin (``level, bx, by, zones``), the bin levels in use, and whether
+    the lists are broadcast."""
 
     bins: DataFrame
     levels: list[int]
@@ -87,13 +91,19 @@ class ZoneSide:
 
 def zone_side(bounds: DataFrame, base_step: float = BASE_STEP, max_bins: int = MAX_BINS,
               broadcast_rows: int = BROADCAST_ROWS) -> ZoneSide:
-    """Explode the zones over their bins and decide, by counting the bin rows, whether
-    they are small enough to broadcast."""
-    bins = zone_bins(bounds, base_step, max_bins)
+    """List the zones of every bin and decide, by counting the bin rows, whether they are
+    small enough to broadcast."""
+    # Zones numbered alike in their upper bits share lists, which bounds the length of a list;
+    # in order, a zone has the same number when a task runs again.
+    part = F.shiftright(F.monotonically_increasing_id(), LIST_BITS)
+    numbered = bounds.sortWithinPartitions(*bounds.columns).withColumn("_part", part)
+    lists = written_once(
+        zone_bins(numbered, base_step, max_bins).groupBy("level", "bx", "by", "_part")
+        .agg(F.collect_list(F.struct(*bounds.columns)).alias("zones")).drop("_part"), "zone-lists")
     # The level list is tiny: one value per size class of zone in use.
-    levels = sorted(r.level for r in bins.select("level").distinct().collect())
-    small = bool(levels) and bins.count() <= broadcast_rows
-    return ZoneSide(F.broadcast(bins) if small else bins, levels, small)
+    levels = sorted(r.level for r in lists.select("level").distinct().collect())
+    small = bool(levels) and lists.agg(F.sum(F.size("zones"))).first()[0] <= broadcast_rows
+    return ZoneSide(F.broadcast(lists) if small else lists, levels, small)
 
 
 def range_join(points: DataFrame, bounds: DataFrame, base_step: float = BASE_STEP,
@@ -110,15 +120,15 @@ def range_join(points: DataFrame, bounds: DataFrame, base_step: float = BASE_STE
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in bounds.schema.fields]
         return points.where(F.lit(False)).select("*", *nulls)
     pts = _point_bins(points, side.levels, base_step)
-    joined = pts.join(side.bins, ["level", "bx", "by"])
-    return (joined.where(contains(F.col("min_lon"), F.col("max_lon"), F.col("min_lat"),
-                                  F.col("max_lat"), F.col("lon"), F.col("lat")))
-            .drop("level", "bx", "by"))
+    joined = pts.join(side.bins, ["level", "bx", "by"]).select(*points.columns, F.inline("zones"))
+    return joined.where(contains(F.col("min_lon"), F.col("max_lon"), F.col("min_lat"),
+                                 F.col("max_lat"), F.col("lon"), F.col("lat")))
 
 
 def points_in_zones(points: DataFrame, zones: DataFrame, **kw) -> DataFrame:
     """``rectangle, trip_id, lon, lat`` for every zone row and point row it contains."""
-    return range_join(points, zone_bounds(zones), **kw).select("rectangle", "trip_id", "lon", "lat")
+    bounds = zone_bounds(zones).select("rectangle", "min_lon", "max_lon", "min_lat", "max_lat")
+    return range_join(points, bounds, **kw).select("rectangle", "trip_id", "lon", "lat")
 
 
 def zone_point_counts(points: DataFrame, zones: DataFrame, per_zone_row: bool = True,

@@ -83,6 +83,19 @@ def test_large_zones_use_coarser_bins(spark):
     assert all(n <= zn.MAX_BINS for n in per_zone.values())
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, zn.BROADCAST_ROWS])
+def test_points_look_up_lists_of_zones(spark, monkeypatch, broadcast_rows):
+    """A point meets a list of zones in its bin, not each zone by itself; long lists are split."""
+    monkeypatch.setattr(zn, "LIST_BITS", 3)
+    points = spark.createDataFrame([(1, 0.5, 0.5), (2, 9.5, 9.5)], "trip_id long, lon double, lat double")
+    zones = spark.createDataFrame([(f"0,0,1,1.{i % 10}",) for i in range(40)], "rectangle string").coalesce(1)
+    lists = zn.zone_side(zone_bounds(zones), broadcast_rows=broadcast_rows).bins
+    sizes = [r.n for r in lists.where("bx = 0 and by = 0").select(F.size("zones").alias("n")).collect()]
+    assert sum(sizes) == 40 and max(sizes) <= 8 and len(sizes) < 40
+    pairs = zn.points_in_zones(points, zones, broadcast_rows=broadcast_rows).collect()
+    assert Counter((r.rectangle, r.trip_id) for r in pairs) == {(f"0,0,1,1.{i}", 1): 4 for i in range(10)}
+
+
 def test_written_rectangles_keep_surrounding_spaces(spark, out_dir):
     trips = spark.createDataFrame([(1, "(0.5,0.5)")], "trip_id long, pickup_point string")
     zones = spark.createDataFrame([("0,0,1,1 ",), (" 0,0,1,1",)], "rectangle string")
