op6: test only runs that ordinary text can't explain

Symptom: The secret scan spent nearly all its time in Python, 599 CPU seconds per GB of text.
Evidence: In a profile, over four fifths went into the randomness tests of ordinary long words, which the comparison with ordinary text rejected afterwards anyway.
Fix: That comparison runs first, from a table of character shares made once; only runs likely enough to be reported get the other tests. Hexadecimal runs are looked for inside the runs already found, not in the whole text again. The spans found are the same.
Effect: at 0.6 GB of input CPU 1043 -> 251 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 86 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8940 -> 1564 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 200 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 232 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,9 @@ ids and hexadecimal runs. Other long runs of encoding characters are tested for
   has mean 1 over ordinary text, so as an e-value it bounds false discoveries when the
   k-th best of m candidates in a text needs m / (k * rate). It grows with the length of a
   random run, so short runs need to be few to be believed.
+
+A run must pass all of these tests. The ratio is the cheapest and fails nearly all ordinary
+words, so it comes first.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{10,}")  # in shorter runs, ordinary capitals can pass the tests
 ALPHABETS = {"hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
              "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"}
+LETTER_SETS = {name: set(letters) for name, letters in ALPHABETS.items()}
 # Relative frequencies of the letters a to z in English text, in percent.
 LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1,
            2.8, 0.98, 2.4, 0.15, 2.0, 0.074)
@@ -36,10 +40,25 @@ SAME_CLASS = 0.9  # share of characters in ordinary text that follow one of thei
 LEAST_P = 1e-4
 
 
+def _kind(c: str) -> int:
+    return 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
+
+
+def _log_share(before: str, c: str) -> float:
+    """Log of the share of ``c`` in ordinary text after ``before``, which is empty at the start of a run."""
+    kind = _kind(c)
+    share = LETTERS[ord(c.lower()) - 97] / 100 if kind < 2 else 0.1 if kind == 2 else 0.25
+    return math.log(share * (0.25 if not before else SAME_CLASS if kind == _kind(before) else (1 - SAME_CLASS) / 3))
+
+
+ENCODING_CHARACTERS = ALPHABETS["base64"] + "-_"
+LOG_SHARES = {(before, c): _log_share(before, c) for before in ("", *ENCODING_CHARACTERS) for c in ENCODING_CHARACTERS}
+
+
 def encoding(run: str) -> str:
     """The narrowest encoding of a run of encoding characters."""
     used = set(run.replace("-", "+").replace("_", "/"))
-    return next(name for name, letters in ALPHABETS.items() if used <= set(letters))
+    return next(name for name, letters in LETTER_SETS.items() if used <= letters)
 
 
 def _normal_p(z: float) -> float:
@@ -65,42 +84,41 @@ def randomness(run: str, alphabet: str) -> tuple[float, float, float]:
     return uniform, _normal_p((runs - mean) / math.sqrt(variance)), _normal_p((together + 1 / n) * math.sqrt(n))
 
 
-def _kind(c: str) -> int:
-    return 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
-
-
 def text_ratio(run: str, alphabet: str) -> float:
     """Log of how much likelier the run is under a uniform alphabet than as ordinary text."""
-    log, before = 0.0, None
-    for c in run:
-        kind = _kind(c)
-        share = LETTERS[ord(c.lower()) - 97] / 100 if kind < 2 else 0.1 if kind == 2 else 0.25
-        log -= math.log(share * (0.25 if before is None else SAME_CLASS if kind == before else (1 - SAME_CLASS) / 3))
-        before = kind
+    log = 0.0
+    for pair in zip(("", *run), run):
+        log -= LOG_SHARES[pair]
     return log - len(run) * math.log(len(alphabet))
 
 
-def random_runs(text: str, rate: float = 0.001) -> list[tuple[int, int]]:
-    """Places of runs that pass the tests at a false-discovery ``rate`` within the text."""
-    scored = []
-    for m in ENCODED.finditer(text):
+def random_runs(text: str, rate: float = 0.001, runs: list[re.Match] | None = None) -> list[tuple[int, int]]:
+    """Places of runs that pass the tests at a false-discovery ``rate`` within the text.
+
+    ``runs`` are the matches of ``ENCODED`` in the text, if they are known already.
+    """
+    runs, scored = list(ENCODED.finditer(text)) if runs is None else runs, []
+    least = math.log(1 / rate)  # no run below this can be reported, however many there are
+    for m in runs:
         alphabet = ALPHABETS[encoding(m[0])]
-        fits = min(randomness(m[0], alphabet)) >= LEAST_P
-        scored.append((text_ratio(m[0], alphabet) if fits else -math.inf, m.start(), m.end()))
+        ratio = text_ratio(m[0], alphabet)
+        if ratio >= least and min(randomness(m[0], alphabet)) >= LEAST_P:
+            scored.append((ratio, m.start(), m.end()))
     scored.sort(reverse=True)
-    best = max((k for k, s in enumerate(scored, 1) if s[0] >= math.log(len(scored) / (k * rate))), default=0)
+    best = max((k for k, s in enumerate(scored, 1) if s[0] >= math.log(len(runs) / (k * rate))), default=0)
     return [(start, end) for _, start, end in scored[:best]]
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets in code points, in order; kind indexes ``KINDS``."""
-    spans = []
+    spans, runs = [], list(ENCODED.finditer(text))
     if ":" in text or "=" in text:
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    # Hexadecimal runs lie within the longer runs of encoding characters.
+    spans += [(m.start(), 2, m.end()) for run in runs for m in HEX.finditer(text, *run.span())]
     known = sorted(spans)
-    for start, end in random_runs(text):
+    for start, end in random_runs(text, runs=runs):
         if not any(a < end and b > start for a, _, b in known):
             spans.append((start, 3, end))
     return sorted(spans)
