stream_zone_counts: count pickups by a zone's bounds, not its text

Symptom: Running counts per zone took 559 CPU seconds per GB of trips and zones, most of them in one stage.
Evidence: In a profile of the same join and count, most samples were in copying, hashing and comparing the rectangle text, once for each pickup in each zone.
Fix: The stream groups by the four numbers that bound a zone, and the texts join the finished counts of each batch. Texts that name the same bounds share one search. A checkpoint from before this change keeps its state by text and is refused once new trips arrive: start in a new output folder and replay the trips.
Effect: at 1 GB of input CPU 739 -> 433 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 34 -> 68 MB; at 6 GB of input CPU 2918 -> 1550 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 56 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 688 -> 436 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -6,7 +6,8 @@ by the number of zones or grid cells, not by the number of trips.
 
 * Zone counts use Structured Streaming's own stateful aggregation; after each
   batch the complete (zone-sized) result is stored as a snapshot keyed by the
-  batch id.
+  batch id. Pickups are counted by a zone's bounds, which are four numbers; the
+  rectangle texts join only the finished counts.
 * Cell counts also quarantine invalid rows per batch, so each batch runs in
   ``foreachBatch``: the batch's partial counts are merged into the previous
   snapshot and stored as the snapshot of this batch id. A replayed batch rebuilds
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.cells import Grid
 from tessera.operators import hotspots as hs
 from tessera.operators import zones as zn
-from tessera.session import join_path, path_exists
+from tessera.session import join_path, path_exists, written_once
 from tessera.sources.tables import spread_rows
 from tessera.sources.trips import parse_trips, trip_rejects, valid_points
 from tessera.sources.zones import zone_bounds
@@ -50,19 +51,24 @@ def latest_snapshot(spark: SparkSession, path: str, schema: str,
 # --- zones ------------------------------------------------------------------------
 
 ZONE_COUNT_SCHEMA = "rectangle string, point_count bigint"
+BOUNDS = ["min_lon", "max_lon", "min_lat", "max_lat"]
 
 
 def start_zone_counts(spark: SparkSession, trips: DataFrame, zones: DataFrame, out: str,
                       available_now: bool = True):
     """Start running per-zone counts of the trip stream ``trips``; snapshots go to
     ``out/zone_counts``."""
-    distinct = zone_bounds(zones).groupBy("rectangle", "min_lon", "max_lon", "min_lat",
-                                          "max_lat").count().drop("count")
-    pairs = zn.range_join(valid_points(trips), distinct)
-    counts = pairs.groupBy("rectangle").agg(F.count(F.lit(1)).alias("point_count"))
+    distinct = written_once(zone_bounds(zones).select("rectangle", *BOUNDS).distinct(), "stream-zones")
+    pairs = zn.range_join(valid_points(trips), distinct.select(*BOUNDS).distinct())
+    counts = pairs.groupBy(*BOUNDS).agg(F.count(F.lit(1)).alias("point_count"))
     target = join_path(out, "zone_counts")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        named = batch.join(distinct, BOUNDS).select("rectangle", "point_count")
+        _write_snapshot(named, target, batch_id)
+
     writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, bid: _write_snapshot(df, target, bid))
+              .foreachBatch(store)
               .option("checkpointLocation", join_path(out, "_checkpoint_zones")))
     if available_now:
         writer = writer.trigger(availableNow=True)

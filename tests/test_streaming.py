@@ -82,6 +82,21 @@ def test_late_trips_and_restart_keep_cell_and_zone_counts(spark, small_dir, out_
     assert stored == len(rejects)
 
 
+def test_zones_with_the_same_bounds_are_matched_once(spark, monkeypatch, out_dir):
+    """Texts that name the same bounds share one search and keep a count each, over odd rows and a restart."""
+    searched, range_join = [], counts.zn.range_join
+    monkeypatch.setattr(counts.zn, "range_join", lambda points, bounds: searched.append(bounds.count()) or range_join(points, bounds))
+    same = ["0,0,1,1", "0,0,1,1", "1,1,0,0", " 0 , 0 , 1 , 1 ", "-0,0,1,1"]
+    zones = spark.createDataFrame([(z,) for z in [*same, "5,5,6,6", "1,2,3", None]], "rectangle string")
+    schema, src = "trip_id long, pickup_point string", os.path.join(out_dir, "src")
+    for i, rows in enumerate([[(1, "(0.5,0.5)"), (1, "(0.5,0.5)"), (3, None)], [(2, "(1,1)"), (None, "(0.2,0)"), (4, "?")]]):
+        _write_chunk(spark, schema, rows, src, i)
+        counts.start_zone_counts(spark, spark.readStream.schema(schema).parquet(src + "/*"), zones, out_dir).awaitTermination()
+    assert searched == [2, 2]
+    rows = [tuple(r) for r in counts.zone_counts_result(spark, zones, out_dir).collect()]
+    assert sorted(rows) == sorted([*((z, 4) for z in set(same)), ("5,5,6,6", 0)])
+
+
 def test_replayed_batches_do_not_count_twice(spark, small_dir, out_dir):
     """A micro-batch retried after a failure runs again with the same id; the stored
     results must be the same as after one run."""
